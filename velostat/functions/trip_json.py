@@ -50,58 +50,49 @@ LINE_PADDING = " \t\r"
 _CODE_TYPES = r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$"
 
 
-def _decode(value: Column) -> Column:
-    """Struct of the decoded line with a ``reason`` (null when valid)."""
+def parse_line(value: Column) -> Column:
+    """The line's text (without padding) parsed as an array of records."""
+    text = F.btrim(value, F.lit(LINE_PADDING))
+    return F.from_json(F.concat(F.lit("["), text, F.lit("]")),
+                       T.ArrayType(TRIP_RECORD_SCHEMA), JSON_OPTIONS)
+
+
+def record_fields(value: Column, parsed: Column) -> Column:
+    """Struct of the fields of a parsed line. ``parsed`` must be a column
+    reference, so that the JSON is not parsed again for every field."""
     text = F.btrim(value, F.lit(LINE_PADDING))
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
-                         T.ArrayType(TRIP_RECORD_SCHEMA), JSON_OPTIONS)
     rec = F.get(parsed, 0)
     date_text = rec["unplug_hourTime"]["$date"]
-    clock = clock_time(date_text)
-    code_type = F.schema_of_variant(rec["user_day_code"])
-    reason = (
-        F.when(text == "", F.lit("blank line"))
-        .when(~text.startswith("{") | parsed.isNull() | (F.size(parsed) != 1),
-              F.lit("not exactly one JSON object"))
-        .when(rec["idunplug_station"].isNull(), F.lit("idunplug_station missing or not an integer"))
-        .when(rec["idplug_station"].isNull(), F.lit("idplug_station missing or not an integer"))
-        .when(rec["travel_time"].isNull(), F.lit("travel_time missing or not an integer"))
-        .when(rec["ageRange"].isNull(), F.lit("ageRange missing or not an integer"))
-        .when(code_type.isNull() | ~code_type.rlike(_CODE_TYPES),
-              F.lit("user_day_code missing or not a string or integer"))
-        .when(date_text.isNull(), F.lit("unplug_hourTime.$date missing"))
-        .when(clock.isNull(), F.lit("unplug_hourTime.$date not a valid time"))
-    )
     return F.struct(
-        reason.alias("reason"),
+        (text == "").alias("blank"),
+        (text.startswith("{") & parsed.isNotNull() & (F.size(parsed) == 1)).alias("one_object"),
         rec["idunplug_station"].alias("origin"),
         rec["idplug_station"].alias("destination"),
-        clock.alias("clock"),
-        offset_minutes(date_text).alias("offset_minutes"),
-        rec["ageRange"].alias("age_range"),
         rec["travel_time"].alias("travel_time"),
+        rec["ageRange"].alias("age_range"),
+        F.schema_of_variant(rec["user_day_code"]).alias("code_type"),
         F.variant_get(rec["user_day_code"], "$", "string").alias("user_day_code"),
+        date_text.alias("date_text"),
+        clock_time(date_text).alias("clock"),
+        offset_minutes(date_text).alias("offset_minutes"),
     )
 
 
-def decode_trip_line(value: Column) -> Column:
-    """One-element array holding the decoded struct of a raw line.
-
-    Use it through ``inline``: a generator is not inlined into later filters,
-    so the JSON text is parsed once per line however the result is used.
-    """
-    return F.array(_decode(value))
-
-
-def decode_trip_line_strict(value: Column, source_file: Column) -> Column:
-    """Like :func:`decode_trip_line` but raises on the first invalid line,
-    naming its file. The check sits inside the generator's element, so it
-    fires even when later filters or a bare ``count()`` skip the fields."""
-    def check(d: Column) -> Column:
-        return F.when(d["reason"].isNull(), d).otherwise(F.raise_error(F.concat(
-            F.lit("invalid trip line in "), F.coalesce(source_file, F.lit("?")),
-            F.lit(": "), d["reason"])))
-    return F.transform(decode_trip_line(value), check)
+def invalid_reason() -> Column:
+    """Why a line (columns of :func:`record_fields`) is not a valid trip;
+    null when it is."""
+    c = F.col
+    return (
+        F.when(c("blank"), F.lit("blank line"))
+        .when(~c("one_object"), F.lit("not exactly one JSON object"))
+        .when(c("origin").isNull(), F.lit("idunplug_station missing or not an integer"))
+        .when(c("destination").isNull(), F.lit("idplug_station missing or not an integer"))
+        .when(c("travel_time").isNull(), F.lit("travel_time missing or not an integer"))
+        .when(c("age_range").isNull(), F.lit("ageRange missing or not an integer"))
+        .when(c("code_type").isNull() | ~c("code_type").rlike(_CODE_TYPES),
+              F.lit("user_day_code missing or not a string or integer"))
+        .when(c("date_text").isNull(), F.lit("unplug_hourTime.$date missing"))
+        .when(c("clock").isNull(), F.lit("unplug_hourTime.$date not a valid time")))
 
 
 TRIP_LINE_COLUMNS = ["origin", "destination", "trip_date", "year", "month", "weekday",

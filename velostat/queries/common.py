@@ -66,5 +66,9 @@ TRIPS_SQL = period_trips_sql()
 
 
 def with_trips(select_sql: str) -> str:
-    """Prefix a statement over ``trips`` with the default-period trips CTE."""
-    return f"WITH trips AS ({TRIPS_SQL})\n{select_sql}"
+    """Prefix a statement over ``trips`` with the default-period trips CTE
+    (merged into the statement's own WITH clause if it has one)."""
+    body = select_sql.lstrip()
+    if body.upper().startswith("WITH "):
+        return f"WITH trips AS ({TRIPS_SQL}),\n{body[5:]}"
+    return f"WITH trips AS ({TRIPS_SQL})\n{body}"

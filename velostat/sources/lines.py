@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velostat.functions.trip_json import (LINE_PADDING, TRIP_LINE_COLUMNS, decode_trip_line,
-                                          decode_trip_line_strict, trip_columns)
+from velostat.functions.trip_json import (LINE_PADDING, TRIP_LINE_COLUMNS, invalid_reason,
+                                          parse_line, record_fields, trip_columns)
 from velostat.period import StudyPeriod
 from velostat.sources.movements import select_files
 
@@ -68,14 +68,26 @@ def select_period_lines(lines: DataFrame, period: StudyPeriod) -> DataFrame:
     return select_files(lines.select(*LINE_COLUMNS), period)
 
 
+def _fields(lines: DataFrame, *keep: str) -> DataFrame:
+    """Parse each line once and expose its fields as columns.
+
+    Two generators in a row: the first evaluates ``from_json`` once per line,
+    the second reads fields from its result. A generator is never inlined
+    into later projections or filters, so the parse is not repeated.
+    """
+    parsed = lines.select(*keep, "value",
+                          F.inline(F.array(F.struct(parse_line(F.col("value")).alias("parsed")))))
+    return parsed.select(*keep, "value",
+                         F.inline(F.array(record_fields(F.col("value"), F.col("parsed")))))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Every line with its decode: ``source_file, line_no, value, reason``
-    (null for valid lines), ``offset_minutes`` and the trip columns
-    (meaningful only where ``reason`` is null)."""
-    decoded = lines.select("source_file", "line_no", "value",
-                           F.inline(decode_trip_line(F.col("value"))))
-    return decoded.select("source_file", "line_no", "value", "reason", "offset_minutes",
-                          "clock", *trip_columns())
+    (null for valid lines), ``clock``, ``offset_minutes`` and the trip
+    columns (meaningful only where ``reason`` is null)."""
+    return (_fields(lines, "source_file", "line_no")
+            .select("source_file", "line_no", "value", invalid_reason().alias("reason"),
+                    "offset_minutes", "clock", *trip_columns()))
 
 
 def trips_from_lines(lines: DataFrame) -> DataFrame:
@@ -87,10 +99,21 @@ def trips_from_lines(lines: DataFrame) -> DataFrame:
 
 def trips_from_lines_strict(lines: DataFrame) -> DataFrame:
     """Typed trip rows; the first invalid line aborts the job with an error
-    naming its file."""
-    decoded = lines.select("source_file", "line_no",
-                           F.inline(decode_trip_line_strict(F.col("value"), F.col("source_file"))))
-    return decoded.select("source_file", "line_no", *trip_columns())
+    naming its file and line.
+
+    The check is the element of a third generator, so it runs for every
+    line even under a bare ``count()`` or when later filters drop the row.
+    """
+    fields = _fields(lines, "source_file", "line_no")
+    trip = F.struct(*[F.col(c) for c in ("origin", "destination", "travel_time", "age_range",
+                                         "user_day_code", "clock")])
+    failure = F.raise_error(F.concat(
+        F.lit("invalid trip line in "), F.coalesce(F.col("source_file"), F.lit("?")),
+        F.lit(" at line "), F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
+        F.lit(": "), invalid_reason()))
+    checked = F.when(invalid_reason().isNull(), trip).otherwise(failure)
+    return (fields.select("source_file", "line_no", F.inline(F.array(checked)))
+            .select("source_file", "line_no", *trip_columns()))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
