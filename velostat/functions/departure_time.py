@@ -24,14 +24,14 @@ _OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
 def clock_time(text: Column) -> Column:
     """TIMESTAMP_NTZ of the clock time as written, or null when the text does
     not have the accepted shape or names an impossible time (30 February,
-    hour 24, second 60)."""
-    parts = F.split(F.substring_index(text, ".", 1), "[-T:]")
-    second = F.get(parts, 5).try_cast("int")
-    ts = F.try_make_timestamp_ntz(
-        F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"),
-        F.get(parts, 2).try_cast("int"), F.get(parts, 3).try_cast("int"),
-        F.get(parts, 4).try_cast("int"), second)
-    return F.when(text.rlike(DEPARTURE_TIME_SHAPE) & (second < 60), ts)
+    hour 24, second 60).
+
+    After the shape check, the text up to the fraction is cast: Spark's
+    timestamp cast takes one- or two-digit parts and rejects impossible
+    dates and times.
+    """
+    return F.when(text.rlike(DEPARTURE_TIME_SHAPE),
+                  F.substring_index(text, ".", 1).try_cast("timestamp_ntz"))
 
 
 def offset_minutes(text: Column) -> Column:

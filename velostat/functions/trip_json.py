@@ -29,7 +29,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from velostat.functions.departure_time import calendar_fields, clock_time, offset_minutes
+from velostat.functions.departure_time import calendar_fields, clock_time
 
 # The six keys a trip needs, as the operator names them.
 TRIP_RECORD_SCHEMA = T.StructType([
@@ -74,7 +74,6 @@ def record_fields(value: Column, parsed: Column) -> Column:
         F.variant_get(rec["user_day_code"], "$", "string").alias("user_day_code"),
         date_text.alias("date_text"),
         clock_time(date_text).alias("clock"),
-        offset_minutes(date_text).alias("offset_minutes"),
     )
 
 

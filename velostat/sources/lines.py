@@ -83,11 +83,11 @@ def _fields(lines: DataFrame, *keep: str) -> DataFrame:
 
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Every line with its decode: ``source_file, line_no, value, reason``
-    (null for valid lines), ``clock``, ``offset_minutes`` and the trip
-    columns (meaningful only where ``reason`` is null)."""
+    (null for valid lines), ``date_text``, ``clock`` and the trip columns
+    (meaningful only where ``reason`` is null)."""
     return (_fields(lines, "source_file", "line_no")
             .select("source_file", "line_no", "value", invalid_reason().alias("reason"),
-                    "offset_minutes", "clock", *trip_columns()))
+                    "date_text", "clock", *trip_columns()))
 
 
 def trips_from_lines(lines: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velostat.functions.departure_time import calendar_fields, clock_time, offset_minutes
+from velostat.functions.departure_time import (calendar_fields, clock_time, event_instant,
+                                               offset_minutes)
 from velostat.period import StudyPeriod
 
 CANONICAL_COLUMNS = ["trip_id", "origin", "destination", "year", "month", "weekday", "hour",
@@ -36,14 +37,23 @@ def missing_field() -> Column:
 
 
 def with_clock(movements: DataFrame, *keep: str) -> DataFrame:
-    """Keep ``keep`` columns and add ``clock`` (TIMESTAMP_NTZ or null) and
-    ``offset_minutes``. The parse sits in a generator, so later filters on
-    ``clock`` do not copy it."""
-    parsed = F.struct(clock_time(departure_text()).alias("clock"),
-                      offset_minutes(departure_text()).alias("offset_minutes"))
+    """Keep ``keep`` columns and add ``clock`` (TIMESTAMP_NTZ or null). The
+    parse sits in a generator, so later filters on ``clock`` do not copy
+    it."""
+    parsed = F.struct(clock_time(departure_text()).alias("clock"))
     return movements.select(*keep, F.inline(F.array(parsed)))
 
 
+def with_event_time(movements: DataFrame, *keep: str) -> DataFrame:
+    """Like :func:`with_clock`, plus ``event_time``: the departure instant
+    (clock time minus its UTC offset) as a TIMESTAMP."""
+    parsed = F.struct(clock_time(departure_text()).alias("clock"),
+                      offset_minutes(departure_text()).alias("_offset"))
+    return (movements.select(*keep, F.inline(F.array(parsed)))
+            .withColumn("event_time", event_instant(F.col("clock"), F.col("_offset")))
+            .drop("_offset"))
+
+
 def canonical_trips(movements: DataFrame) -> DataFrame:
     """Valid records as canonical trip rows; invalid records are dropped.
 
