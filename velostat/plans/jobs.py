@@ -14,6 +14,7 @@ as a Parquet table in report order and as a text report.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,10 +119,15 @@ def run_studies(spark: SparkSession, lines: DataFrame, period: StudyPeriod, out_
     if strict:
         check_strict(staged, period)
     trips = staged.where(F.col("reason").isNull()).select(*TRIP_LINE_COLUMNS)
-    rows = []
-    for name in S.STUDIES:
+
+    def publish(name: str) -> tuple[str, int]:
         result = S.run_study(name, trips, period.n_weeks, period.n_years)
         table = write_table(result, os.path.join(out_dir, name))
         write_text_report(table, name, os.path.join(out_dir, f"{name}.txt"))
-        rows.append((name, table.count()))
+        return name, table.count()
+
+    # The studies are independent jobs over the staged table; submitting them
+    # together lets the scheduler run their tasks side by side.
+    with ThreadPoolExecutor(max_workers=len(S.STUDIES)) as pool:
+        rows = list(pool.map(publish, S.STUDIES))
     return spark.createDataFrame(rows, "study string, row_count bigint")
