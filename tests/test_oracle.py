@@ -3,10 +3,10 @@
 import pytest
 
 from tests.oracle import assert_same_rows
-from velostat.queries import analytics, studies
+from velostat.queries import analytics, maintenance, streams, studies
 
-MODULES = [studies, analytics]
-SHARED = {"CANONICAL_TRIPS_SQL", "TRIPS_SQL"}
+MODULES = [studies, analytics, streams, maintenance]
+SHARED = {"CANONICAL_TRIPS_SQL", "TRIPS_SQL", "VALID_MOVEMENTS_SQL"}
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and name.isupper() and name not in SHARED
          and hasattr(m, name[:-4].lower())]

@@ -55,6 +55,11 @@ WHERE ts IS NOT NULL
 """
 
 
+# Valid movements rows with their text ``d`` and clock time ``ts``.
+VALID_MOVEMENTS_SQL = CANONICAL_TRIPS_SQL.replace(
+    "SELECT trip_id, idunplug_station AS origin", "SELECT *, trip_id AS _tid, idunplug_station AS origin", 1)
+
+
 def period_trips_sql(period: StudyPeriod = DEFAULT_PERIOD) -> str:
     """DuckDB statement of the canonical trips of a period's files."""
     return (f"SELECT * FROM ({CANONICAL_TRIPS_SQL}) "
