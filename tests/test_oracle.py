@@ -4,6 +4,7 @@ import pytest
 
 from tests.oracle import assert_same_rows
 from velostat.queries import analytics, maintenance, streams, studies
+from velostat.queries.streams import CURRENT_TRIPS_KEYS_SQL
 
 MODULES = [studies, analytics, streams, maintenance]
 SHARED = {"CANONICAL_TRIPS_SQL", "TRIPS_SQL", "VALID_MOVEMENTS_SQL"}
@@ -26,3 +27,10 @@ ORDERED = ["departure_ranking", "arrival_ranking", "mean_duration_by_weekday",
 def test_report_order(spark, sf001, name):
     df = getattr(studies, name)(spark, sf001)
     assert_same_rows(df, getattr(studies, name.upper() + "_SQL"), sf001, ordered=True)
+
+
+@pytest.mark.parametrize("query", [maintenance.upsert_trip_corrections,
+                                   streams.streaming_current_trips])
+def test_current_trips_keys(spark, sf001, query):
+    df = query(spark, sf001).select("trip_id", "ingested_at", "versions")
+    assert_same_rows(df, CURRENT_TRIPS_KEYS_SQL, sf001)

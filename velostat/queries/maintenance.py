@@ -8,7 +8,6 @@ from velostat.plans.maintenance import incremental_month_load as load_months
 from velostat.plans.maintenance import merge_trip_corrections
 from velostat.queries.common import DEFAULT_PERIOD, movements
 from velostat.queries.ingest import movement_lines
-from velostat.queries.streams import STREAMING_CURRENT_TRIPS_SQL
 from velostat.session import work_dir
 
 
@@ -28,5 +27,3 @@ def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_trip_corrections(spark, movements(spark, data_dir), table_dir)
     return merge_trip_corrections(spark, movements(spark, data_dir), table_dir)
 
-
-UPSERT_TRIP_CORRECTIONS_SQL = STREAMING_CURRENT_TRIPS_SQL
