@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velostat.operators.joins import join_small
+
 DELTA = 1e-4
 
 
@@ -44,11 +46,13 @@ def stratified_sample(df: DataFrame, stratum: str, rate: float, seed: int,
                          .otherwise(0)))
     low, high = _thresholds(F.col("_n"), F.col("_k"), delta)
     sizes = sizes.withColumn("_low", low).withColumn("_high", high)
-    marked = keyed.join(sizes.select(stratum, "_k", "_low", "_high"), stratum)
+    # One row per stratum: broadcast after a size check, so the hot stratum
+    # is never shuffled to one task.
+    marked = join_small(keyed, sizes.select(stratum, "_k", "_low", "_high"), stratum)
     accepted = marked.where(F.col("_u") < F.col("_low"))
     taken = accepted.groupBy(stratum).agg(F.count(F.lit(1)).alias("_a"))
     waiting = (marked.where((F.col("_u") >= F.col("_low")) & (F.col("_u") < F.col("_high")))
-               .join(taken, stratum, "left")
+               .transform(lambda d: join_small(d, taken, stratum, "left"))
                .withColumn("_a", F.coalesce("_a", F.lit(0))))
     w = Window.partitionBy(stratum).orderBy("_u")
     filled = (waiting.withColumn("_r", F.row_number().over(w))

@@ -7,7 +7,7 @@ does not grow with the number of trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.operators.aggregates import count_by_key, per_period
@@ -50,8 +50,7 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
     so exact counting is as cheap as a sketch and never misses a route.
     """
     routes = count_by_key(trips, ["origin", "destination"], "trips")
-    total = F.sum("trips").over(Window.partitionBy())
-    return (routes.withColumn("_total", total)
-            .where(F.col("trips") >= F.lit(min_share) * F.col("_total"))
+    total = routes.agg(F.sum("trips")).first()[0] or 0
+    return (routes.where(F.col("trips") >= F.lit(min_share * total))
             .select("origin", "destination", F.col("trips").cast("double").alias("est_trips"))
             .orderBy(F.desc("est_trips"), "origin", "destination"))

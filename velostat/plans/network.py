@@ -11,7 +11,7 @@ replays the whole iteration history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.operators.aggregates import count_by_key
@@ -77,8 +77,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, doublings: int = 8) -> Dat
              .checkpoint())
         if m + 1 < doublings:
             step = _matmul(step, step).checkpoint()
-    total = F.sum("x").over(Window.partitionBy())
-    return (x.select(F.col("i").alias("station"), (F.col("x") / total).alias("rank"))
+    total = x.agg(F.sum("x")).first()[0]
+    return (x.select(F.col("i").alias("station"), (F.col("x") / F.lit(total)).alias("rank"))
             .orderBy(F.desc("rank"), "station"))
 
 
