@@ -78,6 +78,15 @@ def station_flow(trips: DataFrame, n_weeks: int, keep_one_sided: bool = False) -
             .orderBy("station", "weekday"))
 
 
+def departures_arrivals_joined(trips: DataFrame) -> DataFrame:
+    """Departure and arrival counts per station and weekday, joined inner:
+    the two-count form of :func:`station_flow`. Both sides are aggregated
+    (bounded by stations x 7) before the join."""
+    dep = count_by_key(trips, [F.col("origin").alias("station"), "weekday"], "departures")
+    arr = count_by_key(trips, [F.col("destination").alias("station"), "weekday"], "arrivals")
+    return dep.join(arr, ["station", "weekday"], "inner").orderBy("station", "weekday")
+
+
 def known_age(trips: DataFrame) -> DataFrame:
     """Trips of a known age group (code above 0)."""
     return trips.where(F.col("age_range") > 0)

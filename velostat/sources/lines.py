@@ -25,6 +25,9 @@ from velostat.sources.movements import select_files
 
 LINE_COLUMNS = ["source_file", "line_no", "value"]
 
+# The monthly file name inside a path, whether the file or a folder of parts.
+MONTHLY_NAME = r"(\d{6}_movements\.json)(/[^/]*)?$"
+
 
 class MissingMonthlyFile(FileNotFoundError):
     """A requested monthly file is absent."""
@@ -41,24 +44,26 @@ def read_monthly_files(spark: SparkSession, datadir: str, period: StudyPeriod,
                        on_missing: str = "skip") -> DataFrame:
     """Scan the period's monthly text files in ``datadir``.
 
-    ``on_missing="error"`` raises :class:`MissingMonthlyFile` naming the first
-    absent file; ``"skip"`` carries on without it (an absent folder gives an
-    empty table). A month listed twice is read twice.
+    A monthly input is ``{datadir}/{year}{month:02}_movements.json``, either
+    one file or a folder of part files (as Spark writes it). With
+    ``on_missing="error"`` an absent month raises :class:`MissingMonthlyFile`
+    naming it; with ``"skip"`` the run carries on without it. A month listed
+    twice is read twice. Existence is checked on the driver per requested
+    month (a metadata call each); the lines are read by one distributed scan.
     """
     if on_missing not in ("skip", "error"):
         raise ValueError("on_missing must be 'skip' or 'error'")
-    names = period.distinct_loaded_files()
-    empty = spark.createDataFrame([], "source_file string, line_no bigint, value string")
-    if on_missing == "error":
-        for name in names:
-            if not _path_exists(spark, os.path.join(datadir, name)):
-                raise MissingMonthlyFile(f"monthly file not found: {name}")
-    if not names or not _path_exists(spark, datadir):
-        return empty
-    # A glob filter on the folder lists it once and tolerates absent names.
-    scan = (spark.read.option("pathGlobFilter", "{" + ",".join(names) + "}")
-            .text(datadir)
-            .select(F.col("_metadata.file_name").alias("source_file"),
+    present = []
+    for name in period.distinct_loaded_files():
+        if _path_exists(spark, os.path.join(datadir, name)):
+            present.append(name)
+        elif on_missing == "error":
+            raise MissingMonthlyFile(f"monthly file not found: {name}")
+    if not present:
+        return spark.createDataFrame([], "source_file string, line_no bigint, value string")
+    scan = (spark.read.text([os.path.join(datadir, n) for n in present])
+            .select(F.regexp_extract(F.col("_metadata.file_path"), MONTHLY_NAME, 1)
+                    .alias("source_file"),
                     F.lit(None).cast("bigint").alias("line_no"), F.col("value")))
     return select_files(scan, period)
 
