@@ -18,10 +18,6 @@ def duck(data_dir: str):
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -33,6 +29,25 @@ def _norm(v):
     return v
 
 
+def _key(v):
+    """Sort key: floats coarsely rounded so tiny differences sort alike."""
+    if isinstance(v, float):
+        return (0, "nan" if math.isnan(v) else f"{v:.6g}")
+    if isinstance(v, tuple):
+        return (1, tuple(_key(x) for x in v))
+    return (v is None, str(v))
+
+
+def _same(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def rows_of_spark(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
@@ -45,8 +60,7 @@ def assert_same_rows(df, sql, data_dir, ordered=False):
     got = rows_of_spark(df)
     want = rows_of_duck(duck(data_dir), sql)
     if not ordered:
-        key = lambda r: tuple((x is None, str(x)) for x in r)
-        got, want = sorted(got, key=key), sorted(want, key=key)
+        got, want = sorted(got, key=_key), sorted(want, key=_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"row {g} != {w}"
+        assert _same(g, w), f"row {g} != {w}"
