@@ -74,3 +74,16 @@ def test_inventory(spark, lines):
     assert not inv["201711_movements.json"].present
     assert inv["201711_movements.json"].lines == 0
     assert inv["201704_movements.json"].present
+
+
+def test_full_run_equals_studies_on_raw_trips(spark, lines, scratch):
+    from tests.oracle import rows_of_spark
+    from velostat.sources.lines import select_period_lines, trips_from_lines
+    period = full_years()
+    out = os.path.join(scratch, "cube_run")
+    run_studies(spark, lines, period, out)
+    trips = trips_from_lines(select_period_lines(lines, period))
+    for name in S.STUDIES:
+        written = rows_of_spark(spark.read.parquet(os.path.join(out, name)))
+        direct = rows_of_spark(S.run_study(name, trips, period.n_weeks, period.n_years))
+        assert sorted(written) == sorted(direct), name

@@ -2,8 +2,10 @@
 nine study reports.
 
 The decoded lines are first written to a staging table in the run's output
-folder; the nine studies then read that table, so the raw JSON is parsed
-once per run and a lost executor never re-parses it. Each study is written
+folder, so the raw JSON is parsed once per run and a lost executor never
+re-parses it. Two passes over the staged trips then build a trip cube (count
+and duration sum per route, weekday and age group) and the distinct
+rider-days; the nine studies run from those small tables. Each study is written
 as a Parquet table in report order and as a text report.
 
 * tolerant: absent months and undecodable lines are skipped;
@@ -119,9 +121,18 @@ def run_studies(spark: SparkSession, lines: DataFrame, period: StudyPeriod, out_
     if strict:
         check_strict(staged, period)
     trips = staged.where(F.col("reason").isNull()).select(*TRIP_LINE_COLUMNS)
+    # Two passes over the decoded trips feed all nine studies: a trip cube
+    # for the station and duration studies and the distinct rider-days for
+    # the rider studies, both written so that each is computed once and the
+    # studies start from them.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        cube_f = pool.submit(write_table, S.study_cube(trips), os.path.join(out_dir, "_cube"))
+        riders_f = pool.submit(write_table, S.rider_days(trips), os.path.join(out_dir, "_riders"))
+        cube, riders = cube_f.result(), riders_f.result()
 
     def publish(name: str) -> tuple[str, int]:
-        result = S.run_study(name, trips, period.n_weeks, period.n_years)
+        source = riders if name in S.RIDER_STUDIES else cube
+        result = S.run_study(name, source, period.n_weeks, period.n_years)
         table = write_table(result, os.path.join(out_dir, name))
         write_text_report(table, name, os.path.join(out_dir, f"{name}.txt"))
         return name, table.count()

@@ -2,7 +2,9 @@
 
 Each study is a lazy DataFrame -> DataFrame function over canonical trips
 (:func:`velostat.sources.movements.canonical_trips` or
-:func:`velostat.sources.lines.trips_from_lines`). Rates divide by the period's
+:func:`velostat.sources.lines.trips_from_lines`). The station and duration
+studies also accept a trip cube (:func:`study_cube`), so a full run can scan
+the trips once for all of them. Rates divide by the period's
 week or year count (:class:`velostat.period.StudyPeriod`). Results are
 returned in report order. Every study aggregates first, so ranking, joining
 and nesting touch at most one row per station, route or weekday.
@@ -13,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velostat.operators.aggregates import (count_by_key, distinct_count_by_key, mean_of,
-                                           per_period)
+from velostat.operators.aggregates import (count_by_key, distinct_count_by_key, mean_duration,
+                                           per_period, trip_cube)
 from velostat.operators.endpoints import endpoint_counts
 from velostat.operators.nesting import nest_by_key
 from velostat.operators.ranking import rank_within_group
@@ -95,22 +97,23 @@ def known_age(trips: DataFrame) -> DataFrame:
 def mean_duration_by_route_age(trips: DataFrame) -> DataFrame:
     """Mean duration per directed route and known age group, round trips
     included. Columns: origin, destination, age_range, avg_travel_time."""
-    return (known_age(trips).groupBy("origin", "destination", "age_range")
-            .agg(mean_of("travel_time").alias("avg_travel_time"))
+    known = known_age(trips)
+    return (known.groupBy("origin", "destination", "age_range")
+            .agg(mean_duration(known).alias("avg_travel_time"))
             .orderBy("origin", "destination", "age_range"))
 
 
 def mean_duration_by_weekday(trips: DataFrame) -> DataFrame:
     """Mean duration per weekday of departure, unknown ages included.
     Columns: weekday, avg_travel_time."""
-    return (trips.groupBy("weekday").agg(mean_of("travel_time").alias("avg_travel_time"))
+    return (trips.groupBy("weekday").agg(mean_duration(trips).alias("avg_travel_time"))
             .orderBy("weekday"))
 
 
 def mean_duration_by_age(trips: DataFrame) -> DataFrame:
     """Mean duration per known age group. Columns: age_range, avg_travel_time."""
-    return (known_age(trips).groupBy("age_range")
-            .agg(mean_of("travel_time").alias("avg_travel_time"))
+    known = known_age(trips)
+    return (known.groupBy("age_range").agg(mean_duration(known).alias("avg_travel_time"))
             .orderBy("age_range"))
 
 
@@ -151,6 +154,24 @@ def mean_duration_by_route_nested(trips: DataFrame) -> DataFrame:
                        ).orderBy("origin", "destination")
 
 
+# Keys of the trip cube: enough for every station and duration study.
+CUBE_KEYS = ["origin", "destination", "weekday", "age_range"]
+# Studies that need rider codes and so read the rider table.
+RIDER_STUDIES = ["unique_riders_by_weekday", "unique_riders_by_month"]
+
+
+def study_cube(trips: DataFrame) -> DataFrame:
+    """Trips aggregated by route, weekday and age group with their count
+    and duration sum: the input of every station and duration study."""
+    return trip_cube(trips, CUBE_KEYS)
+
+
+def rider_days(trips: DataFrame) -> DataFrame:
+    """Distinct (weekday, month, rider code) rows: the input of the rider
+    studies, far smaller than the trips."""
+    return trips.select("weekday", "month", "user_day_code").distinct()
+
+
 # The nine studies a full run publishes, in the original order.
 STUDIES = ["unique_riders_by_weekday", "unique_riders_by_month", "departure_ranking",
            "arrival_ranking", "station_flow", "mean_duration_by_route_age",
