@@ -13,7 +13,7 @@ def clock(text):
         return None
     y, mo, d, h, mi, s = [int(x) for x in re.split(r"[-T:]", text.split(".")[0])]
     try:
-        return dt.datetime(y, mo, d, h, mi, s)
+        return dt.datetime(y, mo, d, h, mi, s)  # year 0 raises as well
     except ValueError:
         return None
 

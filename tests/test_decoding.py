@@ -38,6 +38,9 @@ CASES = [
     ("no offset", record(1, 2, "2017-05-01T00:00:00.000", 300, 3, "b"), False),
     ("30 February", record(1, 2, "2017-02-30T00:00:00.000+0100", 300, 3, "b"), False),
     ("second 60", record(1, 2, "2017-02-28T00:00:60.000+0100", 300, 3, "b"), False),
+    ("year 0", record(1, 2, "0000-02-28T00:00:00.000+0100", 300, 3, "b"), False),
+    ("upper-case key", GOOD.replace("idunplug_station", "IDUNPLUG_STATION"), False),
+    ("byte order mark", "\ufeff" + GOOD, False),
     ("null travel_time", record(1, 2, "2017-05-01T00:00:00.000+0200", None, 3, "b"), False),
     ("quoted number", record(1, 2, "2017-05-01T00:00:00.000+0200", "300", 3, "b"), False),
     ("fractional number", record(1, 2, "2017-05-01T00:00:00.000+0200", 300.5, 3, "b"), False),

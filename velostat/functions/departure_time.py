@@ -24,13 +24,14 @@ _OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
 def clock_time(text: Column) -> Column:
     """TIMESTAMP_NTZ of the clock time as written, or null when the text does
     not have the accepted shape or names an impossible time (30 February,
-    hour 24, second 60).
+    hour 24, second 60, year 0).
 
     After the shape check, the text up to the fraction is cast: Spark's
     timestamp cast takes one- or two-digit parts and rejects impossible
     dates and times.
     """
-    return F.when(text.rlike(DEPARTURE_TIME_SHAPE),
+    real_year = ~text.startswith("0000")
+    return F.when(text.rlike(DEPARTURE_TIME_SHAPE) & real_year,
                   F.substring_index(text, ".", 1).try_cast("timestamp_ntz"))
 
 

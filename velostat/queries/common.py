@@ -39,6 +39,7 @@ SELECT trip_id, idunplug_station AS origin, idplug_station AS destination,
        user_day_code, source_file
 FROM (
   SELECT *, CASE WHEN regexp_full_match(d, '\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}(Z|[+-]\d{2}:?\d{2})')
+                  AND TRY_CAST(p.y AS INT) >= 1
                   AND CAST(p.h AS INT) < 24 AND CAST(p.mi AS INT) < 60 AND CAST(p.s AS INT) < 60
             THEN try_cast(printf('%04d-%02d-%02d %02d:%02d:%02d', CAST(p.y AS INT), CAST(p.mo AS INT),
                           CAST(p.dd AS INT), CAST(p.h AS INT), CAST(p.mi AS INT), CAST(p.s AS INT)) AS TIMESTAMP)
