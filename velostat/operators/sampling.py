@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostat.operators.joins import join_small
+from velostat.session import materialize
 
 DELTA = 1e-4
 
@@ -49,9 +50,12 @@ def stratified_sample(df: DataFrame, stratum: str, rate: float, seed: int,
     # One row per stratum: broadcast after a size check, so the hot stratum
     # is never shuffled to one task.
     marked = join_small(keyed, sizes.select(stratum, "_k", "_low", "_high"), stratum)
-    accepted = marked.where(F.col("_u") < F.col("_low"))
+    # The candidates (about rate plus the wait list) are computed in one pass
+    # and kept, so the trips are scanned twice in all: sizes, then marking.
+    candidates = materialize(marked.where(F.col("_u") < F.col("_high")))
+    accepted = candidates.where(F.col("_u") < F.col("_low"))
     taken = accepted.groupBy(stratum).agg(F.count(F.lit(1)).alias("_a"))
-    waiting = (marked.where((F.col("_u") >= F.col("_low")) & (F.col("_u") < F.col("_high")))
+    waiting = (candidates.where(F.col("_u") >= F.col("_low"))
                .transform(lambda d: join_small(d, taken, stratum, "left"))
                .withColumn("_a", F.coalesce("_a", F.lit(0))))
     w = Window.partitionBy(stratum).orderBy("_u")

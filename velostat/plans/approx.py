@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.operators.aggregates import count_by_key, per_period
+from velostat.session import materialize
 
 # Relative standard deviation of the distinct-count sketches: well inside a
 # 5% error bound.
@@ -49,7 +50,7 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
     the station count and the counts aggregate partially on the map side,
     so exact counting is as cheap as a sketch and never misses a route.
     """
-    routes = count_by_key(trips, ["origin", "destination"], "trips")
+    routes = materialize(count_by_key(trips, ["origin", "destination"], "trips"))
     total = routes.agg(F.sum("trips")).first()[0] or 0
     return (routes.where(F.col("trips") >= F.lit(min_share * total))
             .select("origin", "destination", F.col("trips").cast("double").alias("est_trips"))

@@ -61,3 +61,13 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """
     leaf = f"{name}-{uuid.uuid4().hex[:12]}" if fresh else name
     return os.path.join(shared_dir(spark), "velostat", leaf)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and return a DataFrame
+    reading it back: later uses start from the written rows (computed once,
+    lineage cut), and a lost executor does not recompute the upstream plan."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
