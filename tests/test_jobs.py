@@ -87,3 +87,21 @@ def test_full_run_equals_studies_on_raw_trips(spark, lines, scratch):
         written = rows_of_spark(spark.read.parquet(os.path.join(out, name)))
         direct = rows_of_spark(S.run_study(name, trips, period.n_weeks, period.n_years))
         assert sorted(written) == sorted(direct), name
+
+
+def test_published_trips_give_the_same_studies(spark, sf001, scratch):
+    from tests.oracle import rows_of_spark
+    from velostat.plans.ingest import publish_trips, read_trips_table
+    from velostat.sources.movements import period_trips
+    movements = read_table(spark, sf001, "movements")
+    period = StudyPeriod((2017,), tuple(range(4, 13)))
+    path = os.path.join(scratch, "published")
+    publish_trips(movements, full_years(), path)
+    table = read_trips_table(spark, path, period)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [source_file" in plan
+    direct = period_trips(movements, period)
+    for name in S.STUDIES:
+        a = rows_of_spark(S.run_study(name, table, period.n_weeks, period.n_years))
+        b = rows_of_spark(S.run_study(name, direct, period.n_weeks, period.n_years))
+        assert sorted(a) == sorted(b), name

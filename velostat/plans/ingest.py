@@ -11,7 +11,7 @@ from velostat.period import StudyPeriod
 from velostat.sinks.tables import write_table
 from velostat.sources.lines import bad_lines, decode_lines, line_quality, select_period_lines, \
     trips_from_lines
-from velostat.sources.movements import missing_field, with_clock
+from velostat.sources.movements import missing_field, period_trips, select_files, with_clock
 
 TRIPS_TABLE_COLUMNS = ["source_file", "line_no", *TRIP_LINE_COLUMNS]
 
@@ -24,6 +24,19 @@ def load_trips(lines: DataFrame, period: StudyPeriod, path: str) -> DataFrame:
     return write_table(trips, path, partition_by=["source_file"]).select(*TRIPS_TABLE_COLUMNS)
 
 
+def publish_trips(movements: DataFrame, period: StudyPeriod, path: str) -> DataFrame:
+    """Validate the period's typed records once and write the canonical trips
+    as a table partitioned by monthly file. Analyses then read the table,
+    pruning by ``source_file``, instead of re-validating the raw records."""
+    return write_table(period_trips(movements, period), path, partition_by=["source_file"])
+
+
+def read_trips_table(spark: SparkSession, path: str, period: StudyPeriod) -> DataFrame:
+    """Trips of ``period`` from a table written by :func:`publish_trips` or
+    :func:`load_trips`; only the period's file partitions are read."""
+    return select_files(spark.read.parquet(path), period)
+
+
 def quarantine_lines(lines: DataFrame, period: StudyPeriod, path: str) -> DataFrame:
     """Write every invalid line of the period, unchanged, with a reason, to a
     quarantine table at ``path``; returns it. Together with
