@@ -8,7 +8,7 @@ checking the row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostat.operators.aggregates import count_by_key
@@ -19,7 +19,7 @@ from velostat.sources.stations import station_catalog
 EARTH_RADIUS_KM = 6371.0
 
 
-def stripped(c: str) -> "F.Column":
+def stripped(c: str) -> Column:
     """Text with leading and trailing white space removed."""
     return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
 
@@ -53,7 +53,7 @@ def unused_stations(trips: DataFrame, stations: DataFrame) -> DataFrame:
     return cat.join(used, "station_id", "left_anti").orderBy("station_id")
 
 
-def great_circle_km(lat1, lon1, lat2, lon2) -> "F.Column":
+def great_circle_km(lat1, lon1, lat2, lon2) -> Column:
     """Haversine distance on a sphere of radius :data:`EARTH_RADIUS_KM`."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = F.radians(lat2 - lat1), F.radians(lon2 - lon1)

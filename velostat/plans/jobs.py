@@ -18,7 +18,7 @@ from __future__ import annotations
 import os
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.period import StudyPeriod
@@ -33,7 +33,7 @@ class InvalidLineError(ValueError):
     """A requested monthly file holds a line that does not decode."""
 
 
-def _c(*pieces) -> "F.Column":
+def _c(*pieces) -> Column:
     """Concatenate literal text (str) and column values (Column)."""
     return F.concat(*[F.lit(p) if isinstance(p, str) else text(p) for p in pieces])
 

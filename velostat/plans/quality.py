@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostat.operators.aggregates import count_by_key
@@ -35,7 +35,7 @@ def duration_outliers(trips: DataFrame, max_seconds: int = DAY_SECONDS) -> DataF
                     F.when(t < 0, F.lit("negative")).otherwise(F.lit("over_a_day")).alias("reason")))
 
 
-def file_year_month() -> "F.Column":
+def file_year_month() -> Column:
     """year * 100 + month of a ``YYYYMM_movements.json`` file name."""
     return F.substring(F.col("source_file"), 1, 6).try_cast("int")
 

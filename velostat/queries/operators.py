@@ -21,7 +21,7 @@ from velostat.queries.common import DEFAULT_PERIOD, N_WEEKS, movements, study_tr
 from velostat.queries.ingest import movement_lines
 from velostat.session import work_dir
 from velostat.sinks.tables import write_table
-from velostat.sources.lines import _fields, select_period_lines, trips_from_lines
+from velostat.sources.lines import line_fields, select_period_lines, trips_from_lines
 from velostat.sources.movements import departure_text, missing_field, with_clock
 from velostat.sources.reports import number, tokens
 from velostat.sources.tables import read_table
@@ -114,7 +114,7 @@ def read_trips_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six trip fields of every line of the period as decoded from JSON
     (null where absent or mistyped), before validation."""
-    fields = _fields(select_period_lines(movement_lines(spark, data_dir), DEFAULT_PERIOD),
+    fields = line_fields(select_period_lines(movement_lines(spark, data_dir), DEFAULT_PERIOD),
                      "source_file", "line_no")
     return fields.select("source_file", "line_no", "origin", "destination", "date_text",
                          "travel_time", "age_range", "user_day_code")

@@ -14,9 +14,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from velostat.functions.trip_json import (LINE_PADDING, TRIP_LINE_COLUMNS, invalid_reason,
                                           parse_line, record_fields, trip_columns)
@@ -73,7 +72,7 @@ def select_period_lines(lines: DataFrame, period: StudyPeriod) -> DataFrame:
     return select_files(lines.select(*LINE_COLUMNS), period)
 
 
-def _fields(lines: DataFrame, *keep: str) -> DataFrame:
+def line_fields(lines: DataFrame, *keep: str) -> DataFrame:
     """Parse each line once and expose its fields as columns.
 
     Two generators in a row: the first evaluates ``from_json`` once per line,
@@ -90,7 +89,7 @@ def decode_lines(lines: DataFrame) -> DataFrame:
     """Every line with its decode: ``source_file, line_no, value, reason``
     (null for valid lines), ``date_text``, ``clock`` and the trip columns
     (meaningful only where ``reason`` is null)."""
-    return (_fields(lines, "source_file", "line_no")
+    return (line_fields(lines, "source_file", "line_no")
             .select("source_file", "line_no", "value", invalid_reason().alias("reason"),
                     "date_text", "clock", *trip_columns()))
 
@@ -109,7 +108,7 @@ def trips_from_lines_strict(lines: DataFrame) -> DataFrame:
     The check is the element of a third generator, so it runs for every
     line even under a bare ``count()`` or when later filters drop the row.
     """
-    fields = _fields(lines, "source_file", "line_no")
+    fields = line_fields(lines, "source_file", "line_no")
     trip = F.struct(*[F.col(c) for c in ("origin", "destination", "travel_time", "age_range",
                                          "user_day_code", "clock")])
     failure = F.raise_error(F.concat(
@@ -127,22 +126,16 @@ def bad_lines(lines: DataFrame) -> DataFrame:
             .select("source_file", "line_no", "value", "reason"))
 
 
-def blank_line() -> "F.Column":
+def blank_line() -> Column:
     """True for an empty line or one holding only space, tab or CR."""
     return F.btrim(F.col("value"), F.lit(LINE_PADDING)) == ""
 
 
-LINE_QUALITY_SCHEMA = T.StructType([
-    T.StructField("source_file", T.StringType()), T.StructField("lines", T.LongType()),
-    T.StructField("valid_lines", T.LongType()), T.StructField("blank_lines", T.LongType()),
-    T.StructField("bad_lines", T.LongType())])
-
-
 def line_quality(lines: DataFrame) -> DataFrame:
     """Per file: lines, valid, blank and otherwise broken lines."""
     d = decode_lines(lines)
     valid = F.col("reason").isNull()
-    blank = F.btrim(F.col("value"), F.lit(LINE_PADDING)) == ""
+    blank = blank_line()
     return d.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(valid).alias("valid_lines"),
