@@ -36,3 +36,15 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     read_schema = p.split("ReadSchema: ")[1].split("\n")[0]
     for unused in ("zip_code", "idunplug_base", "ingested_at", "trip_id"):
         assert unused not in read_schema
+
+
+@pytest.mark.parametrize("name", ["departure_ranking", "station_flow", "mean_duration_by_route_age",
+                                  "round_trips_by_station", "unique_riders_by_weekday"])
+def test_trips_are_aggregated_before_the_first_shuffle(spark, sf0001, name):
+    p = plan(getattr(Q, name)(spark, sf0001))
+    initial = p.split("Initial Plan")[-1] if "Initial Plan" in p else p
+    lines = initial.splitlines()
+    scan = max(i for i, l in enumerate(lines) if "FileScan parquet" in l)
+    first_exchange = max(i for i, l in enumerate(lines[:scan]) if "Exchange" in l)
+    between = "\n".join(lines[first_exchange:scan])
+    assert "HashAggregate" in between

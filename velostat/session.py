@@ -10,12 +10,21 @@ from pyspark.sql import SparkSession
 
 # Settings this library is tuned for. Adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and splits skewed join partitions.
+# Batch shuffles are coalesced to about the advisory size at run time; set
+# ``spark.sql.shuffle.partitions`` per deployment to roughly the largest
+# shuffle's bytes / 256 MB. Streaming jobs fix their state partitions to that
+# number at their first start, so size it before starting them. Streaming
+# state (rider-days, windows) lives in RocksDB, on local disk, not the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
