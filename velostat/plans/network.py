@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostat.operators.aggregates import count_by_key
+from velostat.operators.joins import join_small
 from velostat.session import shared_dir
 
 
@@ -37,10 +38,12 @@ def _ensure_checkpoint_dir(df: DataFrame) -> None:
 
 
 def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Product of two sparse matrices given as ``i, j, v`` entries."""
-    return (a.alias("a").join(b.alias("b"), F.col("a.j") == F.col("b.i"))
-            .groupBy(F.col("a.i").alias("i"), F.col("b.j").alias("j"))
-            .agg(F.sum(F.col("a.v") * F.col("b.v")).alias("v")))
+    """Product of two sparse matrices given as ``i, j, v`` entries. The right
+    factor is broadcast when its entry count is under the checked limit."""
+    right = b.select(F.col("i").alias("_k"), F.col("j").alias("_j"), F.col("v").alias("_v"))
+    return (join_small(a, right, a.j == right._k)
+            .groupBy("i", F.col("_j").alias("j"))
+            .agg(F.sum(F.col("v") * F.col("_v")).alias("v")))
 
 
 def _matvec(a: DataFrame, x: DataFrame) -> DataFrame:
