@@ -8,7 +8,7 @@ Months are read from ``{input}/{year}{month:02}_movements.json`` (a file or a
 folder of parts). Reports land in ``{output}/<study>`` (Parquet) and
 ``{output}/<study>.txt`` (text); the run prints one line per study with its
 row count. ``--exclude-years 2017 --exclude-months 5`` reproduces the
-original tolerant job's period exclusion.
+legacy period exclusion.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Study periods: which monthly files a run reads and how results are scaled.
 
 A period is the cross product of a list of years and a list of months, as
-the original job took them on its command line; it is not a date range.
+a study run takes them on its command line; it is not a date range.
 Rates are per week, counting four weeks per requested month, and per year,
 counting the requested years. Months whose file is absent still count.
 """
@@ -23,8 +23,8 @@ class StudyPeriod:
     years: tuple[int, ...]
     months: tuple[int, ...]
     # Files of these years, and files of these months, are not loaded; the
-    # divisors are unchanged. The original tolerant job skipped year 2017
-    # and every May this way.
+    # divisors are unchanged. The legacy exclusion skips year 2017 and every
+    # May this way.
     exclude_years: tuple[int, ...] = field(default=())
     exclude_months: tuple[int, ...] = field(default=())
 

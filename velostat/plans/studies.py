@@ -67,7 +67,7 @@ def station_flow(trips: DataFrame, n_weeks: int, keep_one_sided: bool = False) -
     """Average weekly departures and arrivals per station and weekday.
 
     By default only station-weekdays with traffic in both directions are
-    kept (the original inner join of the two counts); ``keep_one_sided``
+    kept (the inner join of the two counts); ``keep_one_sided``
     keeps the others with a zero side. Both sides come from one scan and one
     shuffle. Columns: station, weekday, avg_departures, avg_arrivals.
     """
@@ -172,7 +172,7 @@ def rider_days(trips: DataFrame) -> DataFrame:
     return trips.select("weekday", "month", "user_day_code").distinct()
 
 
-# The nine studies a full run publishes, in the original order.
+# The nine studies a full run publishes, in publishing order.
 STUDIES = ["unique_riders_by_weekday", "unique_riders_by_month", "departure_ranking",
            "arrival_ranking", "station_flow", "mean_duration_by_route_age",
            "mean_duration_by_weekday", "mean_duration_by_age", "round_trips_by_station"]

@@ -59,7 +59,7 @@ def run_studies_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_studies_legacy_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tolerant run skipping every 2017 file and every May file, divisors
-    unchanged, as the original tolerant job did."""
+    unchanged (the legacy exclusion)."""
     period = StudyPeriod(DEFAULT_PERIOD.years, DEFAULT_PERIOD.months,
                          exclude_years=(2017,), exclude_months=(5,))
     return run_studies(spark, movement_lines(spark, data_dir), period,

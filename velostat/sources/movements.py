@@ -78,7 +78,7 @@ def select_files(df: DataFrame, period: StudyPeriod) -> DataFrame:
     """Rows whose ``source_file`` is a loaded file of the period.
 
     The filter is pushed to the Parquet scan. A file requested twice is
-    read twice, as the original union of monthly inputs did.
+    read twice, as a union of monthly inputs would.
     """
     mult = period.file_multiplicity()
     if not mult:
