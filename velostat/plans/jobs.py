@@ -137,8 +137,8 @@ def run_studies(spark: SparkSession, lines: DataFrame, period: StudyPeriod, out_
         write_text_report(table, name, os.path.join(out_dir, f"{name}.txt"))
         return name, table.count()
 
-    # The studies are independent jobs over the staged table; submitting them
-    # together lets the scheduler run their tasks side by side.
+    # The studies are independent jobs over the cube and rider tables;
+    # submitting them together lets the scheduler run their tasks side by side.
     with ThreadPoolExecutor(max_workers=len(S.STUDIES)) as pool:
         rows = list(pool.map(publish, S.STUDIES))
     return spark.createDataFrame(rows, "study string, row_count bigint")
