@@ -1,9 +1,11 @@
 """Command line: run the nine studies over a period's monthly files.
 
-    spark-submit --py-files velostat.zip -m velostat \\
+    spark-submit --py-files velostat.zip velostat/__main__.py \\
         --years 2017 --months 4 5 6 7 8 9 10 11 12 \\
         --input hdfs:///data/bikes --output hdfs:///reports/2017 [--strict]
 
+or, on one machine, ``python -m velostat`` with the same arguments.
+
 Months are read from ``{input}/{year}{month:02}_movements.json`` (a file or a
 folder of parts). Reports land in ``{output}/<study>`` (Parquet) and
 ``{output}/<study>.txt`` (text); the run prints one line per study with its
