@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from velostat.operators.sampling import stratified_sample
 from velostat.plans import approx as Ap
 from velostat.plans import studies as S
-from velostat.queries.common import N_WEEKS, study_trips
+from velostat.queries.common import N_WEEKS, study_trips, with_trips
 from velostat.session import work_dir
 from velostat.sinks.reports import flat_report, grouped_report, number_blocks, text, write_lines
 
@@ -69,3 +69,10 @@ def departure_ranking_report_text(spark: SparkSession, data_dir: str) -> DataFra
     lines = departure_ranking_report_lines(S.departure_ranking(study_trips(spark, data_dir), N_WEEKS))
     write_lines(lines, work_dir(spark, "departure_ranking_report"))
     return lines
+
+
+# The round-trip study as numbered report lines.
+ROUND_TRIPS_REPORT_TEXT_SQL = with_trips("""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, origin) AS INT) AS line_no,
+       'Station ' || origin || ' ----> round trips ' || count(*) AS value
+FROM trips WHERE origin = destination GROUP BY origin""")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from velostat.period import StudyPeriod
 from velostat.plans import ingest as I
 from velostat.plans.jobs import run_studies
-from velostat.queries.common import DEFAULT_PERIOD, movements
+from velostat.queries.common import CANONICAL_TRIPS_SQL, DEFAULT_PERIOD, movements
 from velostat.session import work_dir
 from velostat.sources.reports import report_series
 from velostat.sources.tables import read_table
@@ -64,3 +64,27 @@ def run_studies_legacy_exclusion(spark: SparkSession, data_dir: str) -> DataFram
                          exclude_years=(2017,), exclude_months=(5,))
     return run_studies(spark, movement_lines(spark, data_dir), period,
                        work_dir(spark, "studies_legacy"))
+
+
+# Report lines split on runs of space, tab, CR or LF; x the second token,
+# y the last, both as numbers; blank lines skipped; ascending x per report.
+READ_REPORT_SERIES_SQL = r"""
+SELECT report, CAST(t[2] AS DOUBLE) AS x, CAST(t[-1] AS DOUBLE) AS y
+FROM (SELECT report, regexp_extract_all(value, '[^ \t\r\n]+') AS t FROM report_lines)
+WHERE len(t) > 0
+ORDER BY report, x"""
+
+# Per file: all records, valid ones, ones missing a field, ones with an
+# unreadable departure time.
+MOVEMENTS_QUALITY_BY_FILE_SQL = f"""
+WITH m AS (
+  SELECT source_file,
+         (unplug_hourTime IS NULL OR unplug_hourTime['$date'] IS NULL OR idunplug_station IS NULL
+          OR idplug_station IS NULL OR travel_time IS NULL OR ageRange IS NULL
+          OR user_day_code IS NULL) AS missing
+  FROM movements),
+v AS (SELECT source_file, count(*) AS n FROM ({CANONICAL_TRIPS_SQL}) GROUP BY source_file)
+SELECT source_file, count(*) AS rows, coalesce(any_value(v.n), 0) AS valid_rows,
+       count(*) FILTER (WHERE missing) AS missing_field_rows,
+       count(*) FILTER (WHERE NOT missing) - coalesce(any_value(v.n), 0) AS bad_time_rows
+FROM m LEFT JOIN v USING (source_file) GROUP BY source_file"""
