@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from velostat.operators.aggregates import count_by_key
 from velostat.operators.joins import join_small
-from velostat.session import shared_dir
+from velostat.session import ensure_checkpoint_dir
 
 
 def route_edges(trips: DataFrame) -> DataFrame:
@@ -31,12 +31,6 @@ def network_nodes(edges: DataFrame) -> DataFrame:
             .union(edges.select(F.col("dst").alias("station"))).distinct())
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
-
-
 def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
     """Product of two sparse matrices given as ``i, j, v`` entries. The right
     factor is broadcast when its entry count is under the checked limit."""
@@ -65,7 +59,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, doublings: int = 8) -> Dat
     shrinks like d^(2^m) (8 doublings: below 1e-18) in 2m sparse joins
     instead of hundreds of power-iteration rounds.
     """
-    _ensure_checkpoint_dir(edges)
+    ensure_checkpoint_dir(edges.sparkSession)
     nodes = network_nodes(edges).checkpoint()
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     step = (edges.join(out, "src")
@@ -93,7 +87,7 @@ def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     Min-label propagation: each round every station takes the smallest label
     among itself and its neighbours, until no label changes.
     """
-    _ensure_checkpoint_dir(edges)
+    ensure_checkpoint_dir(edges.sparkSession)
     links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
     undirected = (links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                   .distinct().checkpoint())

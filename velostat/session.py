@@ -72,11 +72,16 @@ def work_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return os.path.join(shared_dir(spark), "velostat", leaf)
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``checkpoint()`` at the shared folder if nothing else has."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+
+
 def materialize(df):
     """Write ``df`` to the shared checkpoint folder and return a DataFrame
     reading it back: later uses start from the written rows (computed once,
     lineage cut), and a lost executor does not recompute the upstream plan."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
