@@ -52,3 +52,18 @@ def test_corrections_latest_delivery_wins(spark, scratch):
     final = merge_trip_corrections(spark, may.unionByName(june), table)   # rerun: unchanged
     got = {r.trip_id: (r.idplug_station, r.travel_time, r.versions) for r in final.collect()}
     assert got == {1: (11, 350, 2), 2: (20, 400, 3)}
+
+
+def test_reload_of_a_file_without_valid_lines_drops_its_rows(spark, scratch):
+    # made-up lines: one valid April line, then April re-delivered broken
+    good = ('{"idunplug_station": 1, "idplug_station": 2, "unplug_hourTime": '
+            '{"$date": "2017-04-03T08:00:00.000+0200"}, "travel_time": 60, "ageRange": 1, '
+            '"user_day_code": "x"}')
+    schema = "source_file string, line_no bigint, value string"
+    first = spark.createDataFrame([("201704_movements.json", 1, good)], schema)
+    broken = spark.createDataFrame([("201704_movements.json", 1, good[:-3])], schema)
+    table = os.path.join(scratch, "reload")
+    assert incremental_month_load(spark, first, full_years(), table).count() == 1
+    after = incremental_month_load(spark, broken, full_years(), table,
+                                   reload=("201704_movements.json",))
+    assert after.count() == 0

@@ -14,6 +14,11 @@ from velostat.sources.lines import bad_lines, decode_lines, line_quality, select
 from velostat.sources.movements import missing_field, period_trips, select_files, with_clock
 
 TRIPS_TABLE_COLUMNS = ["source_file", "line_no", *TRIP_LINE_COLUMNS]
+TRIPS_TABLE_TYPES = [("source_file", "string"), ("line_no", "bigint"), ("origin", "bigint"),
+                     ("destination", "bigint"), ("trip_date", "date"), ("year", "int"),
+                     ("month", "int"), ("weekday", "int"), ("hour", "int"),
+                     ("age_range", "bigint"), ("travel_time", "bigint"),
+                     ("user_day_code", "string")]
 
 
 def load_trips(lines: DataFrame, period: StudyPeriod, path: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Keeping persistent trip tables current as monthly deliveries arrive.
 
 * :func:`incremental_month_load` loads each newly arrived monthly file of
-  raw lines once into a trips table partitioned by file. A reloaded file
-  replaces its partition (dynamic partition overwrite), and a log of loaded
-  files is appended only after the data is written, so a run that stops
-  half way is simply redone by the next run without duplicating lines.
+  raw lines once into a trips table partitioned by file and load. A log of
+  loads is appended only after the data is written and readers see the
+  latest logged load of each file, so a run that stops half way is simply
+  redone by the next run, and no line is ever counted twice.
 * :func:`merge_trip_corrections` merges typed records into a current-trips
   table keyed by ``trip_id`` where the latest delivery (``ingested_at``)
   wins and ``versions`` counts every delivered row. Each merge writes a new
@@ -15,12 +15,14 @@
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostat.period import StudyPeriod
-from velostat.plans.ingest import TRIPS_TABLE_COLUMNS
+from velostat.operators.joins import join_small
+from velostat.plans.ingest import TRIPS_TABLE_COLUMNS, TRIPS_TABLE_TYPES
 from velostat.plans.quality import current_trip_columns
 from velostat.sinks.versioned import latest_version, read_version, write_version
 from velostat.sources.lines import select_period_lines, trips_from_lines
@@ -38,7 +40,15 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def incremental_month_load(spark: SparkSession, lines: DataFrame, period: StudyPeriod,
                            table_dir: str, reload: tuple[str, ...] = ()) -> DataFrame:
     """Load the period's monthly files that arrived since the last run (and
-    any named in ``reload``) into ``table_dir``; return the trips table."""
+    any named in ``reload``) into ``table_dir``; return the current trips.
+
+    Each run writes its files under a new ``load_id`` partition (append
+    only, never touching earlier loads) and then logs ``(source_file,
+    load_id)``. The table is the latest logged load of each file, so a
+    reload becomes visible all at once when its log entry lands, a run that
+    stops before logging leaves the previous load current, and a reloaded
+    file with no valid line correctly contributes no rows.
+    """
     trips_path = os.path.join(table_dir, "trips")
     log_path = os.path.join(table_dir, "loaded_files")
     wanted = period.distinct_loaded_files()
@@ -49,15 +59,29 @@ def incremental_month_load(spark: SparkSession, lines: DataFrame, period: StudyP
               if _exists(spark, log_path) else set())
     todo = sorted(f for f in wanted if f in arrived and (f not in loaded or f in reload))
     if todo:
+        load_id = time.time_ns()
         fresh = trips_from_lines(lines.where(F.col("source_file").isin(todo)))
-        (fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(trips_path))
-        log = spark.createDataFrame([(f,) for f in todo], "source_file string").withColumn(
-            "loaded_at", F.current_timestamp())
-        log.write.mode("append").parquet(log_path)
-    if not _exists(spark, trips_path):
-        return trips_from_lines(lines.limit(0)).select(*TRIPS_TABLE_COLUMNS)
-    return spark.read.parquet(trips_path).select(*TRIPS_TABLE_COLUMNS)
+        (fresh.withColumn("load_id", F.lit(load_id)).write.mode("append")
+         .partitionBy("source_file", "load_id").parquet(trips_path))
+        log = spark.createDataFrame([(f, load_id) for f in todo],
+                                    "source_file string, load_id long")
+        log.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(log_path)
+    return current_trips_table(spark, table_dir)
+
+
+def current_trips_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest logged load of every file of an incrementally loaded
+    trips table (empty before the first load). The log is one row per load,
+    so it is broadcast and prunes the table's partitions."""
+    trips_path = os.path.join(table_dir, "trips")
+    log_path = os.path.join(table_dir, "loaded_files")
+    if not (_exists(spark, log_path) and _exists(spark, trips_path)):
+        schema = ", ".join(f"{c} {t}" for c, t in TRIPS_TABLE_TYPES)
+        return spark.createDataFrame([], schema)
+    latest = (spark.read.parquet(log_path).groupBy("source_file")
+              .agg(F.max("load_id").alias("load_id")))
+    return (join_small(spark.read.parquet(trips_path), latest, ["source_file", "load_id"])
+            .select(*TRIPS_TABLE_COLUMNS))
 
 
 def latest_deliveries(rows: DataFrame) -> DataFrame:
