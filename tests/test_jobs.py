@@ -10,7 +10,7 @@ from tests.fixtures import write_golden_files
 from velostat.period import StudyPeriod, full_years
 from velostat.plans import studies as S
 from velostat.plans.ingest import file_inventory, load_trips, quarantine_lines
-from velostat.plans.jobs import InvalidLineError, run_studies
+from velostat.plans.jobs import InvalidLineError, latest_run, run_studies
 from velostat.sources.lines import MissingMonthlyFile, read_monthly_files
 from velostat.sources.tables import read_table
 
@@ -21,9 +21,10 @@ def lines(spark, sf001):
 
 
 def test_tolerant_run_publishes_nine_reports(spark, lines, scratch):
-    out = os.path.join(scratch, "run")
-    got = {r.study: r.row_count for r in run_studies(spark, lines, full_years(), out).collect()}
-    assert list(got) == S.STUDIES
+    root = os.path.join(scratch, "run")
+    got = {r.study: r.row_count for r in run_studies(spark, lines, full_years(), root).collect()}
+    assert sorted(got) == sorted(S.STUDIES)
+    out = latest_run(spark, root)
     for name in S.STUDIES:
         assert spark.read.parquet(os.path.join(out, name)).count() == got[name]
         assert os.path.isdir(os.path.join(out, f"{name}.txt"))
@@ -35,7 +36,9 @@ def test_strict_run_fails_on_missing_file_without_reports(spark, lines, scratch)
     out = os.path.join(scratch, "strict")
     with pytest.raises(MissingMonthlyFile, match="201701_movements.json"):
         run_studies(spark, lines, full_years(), out, strict=True)
-    assert not any(os.path.exists(os.path.join(out, n)) for n in S.STUDIES)
+    assert latest_run(spark, out) is None
+    runs = os.listdir(out)
+    assert not any(os.path.exists(os.path.join(out, r, n)) for r in runs for n in S.STUDIES)
 
 
 def test_strict_run_fails_on_bad_line(spark, lines, scratch):
@@ -53,7 +56,7 @@ def test_strict_equals_tolerant_on_clean_input(spark, scratch):
         "line_no", F.monotonically_increasing_id())
     a = run_studies(spark, lines, period, os.path.join(scratch, "a")).collect()
     b = run_studies(spark, lines, period, os.path.join(scratch, "b"), strict=True).collect()
-    assert a == b
+    assert sorted(a) == sorted(b)
 
 
 def test_load_and_quarantine_split_every_line(spark, lines, scratch, sf001):
@@ -80,8 +83,9 @@ def test_full_run_equals_studies_on_raw_trips(spark, lines, scratch):
     from tests.oracle import rows_of_spark
     from velostat.sources.lines import select_period_lines, trips_from_lines
     period = full_years()
-    out = os.path.join(scratch, "cube_run")
-    run_studies(spark, lines, period, out)
+    root = os.path.join(scratch, "cube_run")
+    run_studies(spark, lines, period, root)
+    out = latest_run(spark, root)
     trips = trips_from_lines(select_period_lines(lines, period))
     for name in S.STUDIES:
         written = rows_of_spark(spark.read.parquet(os.path.join(out, name)))
@@ -105,3 +109,14 @@ def test_published_trips_give_the_same_studies(spark, sf001, scratch):
         a = rows_of_spark(S.run_study(name, table, period.n_weeks, period.n_years))
         b = rows_of_spark(S.run_study(name, direct, period.n_weeks, period.n_years))
         assert sorted(a) == sorted(b), name
+
+
+def test_a_second_run_supersedes_the_first(spark, lines, scratch):
+    root = os.path.join(scratch, "twice")
+    run_studies(spark, lines, StudyPeriod((2017,), (4,)), root)
+    first = latest_run(spark, root)
+    run_studies(spark, lines, full_years(), root)
+    second = latest_run(spark, root)
+    assert second != first and os.path.isdir(first)
+    assert spark.read.parquet(os.path.join(second, "station_flow")).count() > \
+        spark.read.parquet(os.path.join(first, "station_flow")).count()

@@ -7,9 +7,10 @@
 or, on one machine, ``python -m velostat`` with the same arguments.
 
 Months are read from ``{input}/{year}{month:02}_movements.json`` (a file or a
-folder of parts). Reports land in ``{output}/<study>`` (Parquet) and
-``{output}/<study>.txt`` (text); the run prints one line per study with its
-row count. ``--exclude-years 2017 --exclude-months 5`` reproduces the
+folder of parts). Each run writes a new folder ``{output}/run-<time>-<id>``
+holding ``<study>`` (Parquet) and ``<study>.txt`` (text) per study; the
+newest completed run is the current report set. The run prints one line per
+study with its row count. ``--exclude-years 2017 --exclude-months 5`` reproduces the
 legacy period exclusion.
 """
 

@@ -16,6 +16,8 @@ as a Parquet table in report order and as a text report.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,7 +81,7 @@ def write_text_report(result: DataFrame, name: str, path: str) -> None:
     """Render a study's rows with its layout and write them as text."""
     group, header, order, detail = _report_layout(name)
     if group is None:
-        result.orderBy(*order).select(detail.alias("value")).write.mode("overwrite").text(path)
+        result.orderBy(*order).select(detail.alias("value")).write.mode("errorifexists").text(path)
     else:
         blocks = grouped_report(result, group, header, order, detail)
         write_blocks(blocks, group, path)
@@ -112,11 +114,40 @@ def check_strict(staged: DataFrame, period: StudyPeriod) -> None:
                 f"{name}: line {first['line_no']} does not decode ({first['reason']})")
 
 
+RUN_PREFIX = "run-"
+SUMMARY = "summary"
+
+
+def latest_run(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the newest completed run under ``out_dir`` (one whose
+    summary was written), or None. Each run supersedes the earlier ones."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    runs = sorted((st.getPath().getName() for st in fs.listStatus(root)
+                   if st.isDirectory() and st.getPath().getName().startswith(RUN_PREFIX)),
+                  reverse=True)
+    for name in runs:
+        done = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, name, SUMMARY, "_SUCCESS"))
+        if fs.exists(done):
+            return os.path.join(out_dir, name)
+    return None
+
+
 def run_studies(spark: SparkSession, lines: DataFrame, period: StudyPeriod, out_dir: str,
                 strict: bool = False) -> DataFrame:
-    """Run the nine studies over ``lines`` for ``period`` and write them under
-    ``out_dir`` (``<study>`` Parquet and ``<study>.txt`` text, replacing
-    earlier ones). Returns ``study, row_count``."""
+    """Run the nine studies over ``lines`` for ``period`` and publish them.
+
+    Each run writes into a new folder ``out_dir/run-<time>-<id>``
+    (``<study>`` Parquet, ``<study>.txt`` text, then ``summary``); the newest
+    run with a summary is the current report set (:func:`latest_run`), so a
+    run replaces the earlier reports without deleting them, and a run that
+    fails publishes nothing. Returns ``study, row_count``.
+    """
+    out_dir = os.path.join(out_dir, f"{RUN_PREFIX}{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}"
+                                    f"-{uuid.uuid4().hex[:8]}")
     staged = stage_lines(lines, period, os.path.join(out_dir, "_staged_lines"))
     if strict:
         check_strict(staged, period)
@@ -141,4 +172,5 @@ def run_studies(spark: SparkSession, lines: DataFrame, period: StudyPeriod, out_
     # submitting them together lets the scheduler run their tasks side by side.
     with ThreadPoolExecutor(max_workers=len(S.STUDIES)) as pool:
         rows = list(pool.map(publish, S.STUDIES))
-    return spark.createDataFrame(rows, "study string, row_count bigint")
+    summary = spark.createDataFrame(rows, "study string, row_count bigint")
+    return write_table(summary.coalesce(1), os.path.join(out_dir, SUMMARY))
