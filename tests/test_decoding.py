@@ -31,6 +31,9 @@ CASES = [
     ("trailing text", GOOD + " xx", False),
     ("two objects", GOOD + " " + GOOD, False),
     ("two objects with comma", GOOD + "," + GOOD, False),
+    ("stray bracket", GOOD + "]", False),
+    ("bracket then object", GOOD + "] [" + GOOD, False),
+    ("repeated key, bad last value", GOOD[:-1] + ', "travel_time": 7.5}', False),
     ("missing key", json.dumps({k: v for k, v in json.loads(GOOD).items() if k != "ageRange"}), False),
     ("time as plain string", GOOD.replace('{"$date": "2017-05-01T00:00:00.000+0200"}',
                                           '"2017-05-01T00:00:00.000+0200"'), False),

@@ -10,17 +10,17 @@ whose ``$date`` string passes :mod:`velostat.functions.departure_time`.
 
 Everything runs inside the JVM with ``from_json``:
 
-* the line is wrapped as ``[line]`` and parsed as an array of records, so a
-  second object, trailing text, a top-level array or truncated JSON makes the
-  parse fail or yield a size other than one;
-* the four numeric fields are read as BIGINT, so a quoted or fractional
-  number fails to convert and comes back null;
-* the rider code is read as VARIANT, which keeps its JSON type so that a
-  string or integer code is told apart from a fraction, boolean or object.
+* the line must start with ``{`` and end with ``}``; it is wrapped as
+  ``[[line]]`` and parsed as an array of arrays of records, so a second
+  object, trailing text, a top-level array, a stray ``]`` or truncated JSON
+  makes the parse fail or yield sizes other than one;
+* the trip fields are read as VARIANT, which keeps each value's JSON type:
+  the four numeric fields must be JSON integers within BIGINT range, and the
+  rider code a string or an integer. A VARIANT conversion never fails, so a
+  repeated key always ends with its last value, whatever its type.
 
 The only text this check lets through that strict JSON rejects is an object
-directly followed by ``]`` and a further bracketed value; such lines do not
-occur in operator files.
+followed by ``]]`` and more text that again ends in ``}``.
 """
 
 from __future__ import annotations
@@ -33,11 +33,11 @@ from velostat.functions.departure_time import calendar_fields, clock_time
 
 # The six keys a trip needs, as the operator names them.
 TRIP_RECORD_SCHEMA = T.StructType([
-    T.StructField("idunplug_station", T.LongType()),
-    T.StructField("idplug_station", T.LongType()),
-    T.StructField("unplug_hourTime", T.StructType([T.StructField("$date", T.StringType())])),
-    T.StructField("travel_time", T.LongType()),
-    T.StructField("ageRange", T.LongType()),
+    T.StructField("idunplug_station", T.VariantType()),
+    T.StructField("idplug_station", T.VariantType()),
+    T.StructField("unplug_hourTime", T.StructType([T.StructField("$date", T.VariantType())])),
+    T.StructField("travel_time", T.VariantType()),
+    T.StructField("ageRange", T.VariantType()),
     T.StructField("user_day_code", T.VariantType()),
 ])
 
@@ -51,25 +51,39 @@ _CODE_TYPES = r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$"
 
 
 def parse_line(value: Column) -> Column:
-    """The line's text (without padding) parsed as an array of records."""
+    """The line's text (without padding) parsed as ``[[record, ...]]``."""
     text = F.btrim(value, F.lit(LINE_PADDING))
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")),
-                       T.ArrayType(TRIP_RECORD_SCHEMA), JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("[["), text, F.lit("]]")),
+                       T.ArrayType(T.ArrayType(TRIP_RECORD_SCHEMA)), JSON_OPTIONS)
+
+
+def json_integer(v: Column) -> Column:
+    """A VARIANT holding a JSON integer within BIGINT range, as BIGINT; null
+    for any other value."""
+    return F.when(F.schema_of_variant(v) == "BIGINT", F.variant_get(v, "$", "bigint"))
+
+
+def json_string(v: Column) -> Column:
+    """A VARIANT holding a JSON string, as STRING; null otherwise."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
 def record_fields(value: Column, parsed: Column) -> Column:
     """Struct of the fields of a parsed line. ``parsed`` must be a column
     reference, so that the JSON is not parsed again for every field."""
     text = F.btrim(value, F.lit(LINE_PADDING))
-    rec = F.get(parsed, 0)
-    date_text = rec["unplug_hourTime"]["$date"]
+    inner = F.get(parsed, 0)
+    rec = F.get(inner, 0)
+    date_text = json_string(rec["unplug_hourTime"]["$date"])
+    one_object = (text.startswith("{") & text.endswith("}") & parsed.isNotNull()
+                  & (F.size(parsed) == 1) & inner.isNotNull() & (F.size(inner) == 1))
     return F.struct(
         (text == "").alias("blank"),
-        (text.startswith("{") & parsed.isNotNull() & (F.size(parsed) == 1)).alias("one_object"),
-        rec["idunplug_station"].alias("origin"),
-        rec["idplug_station"].alias("destination"),
-        rec["travel_time"].alias("travel_time"),
-        rec["ageRange"].alias("age_range"),
+        one_object.alias("one_object"),
+        json_integer(rec["idunplug_station"]).alias("origin"),
+        json_integer(rec["idplug_station"]).alias("destination"),
+        json_integer(rec["travel_time"]).alias("travel_time"),
+        json_integer(rec["ageRange"]).alias("age_range"),
         F.schema_of_variant(rec["user_day_code"]).alias("code_type"),
         F.variant_get(rec["user_day_code"], "$", "string").alias("user_day_code"),
         date_text.alias("date_text"),
@@ -90,7 +104,7 @@ def invalid_reason() -> Column:
         .when(c("age_range").isNull(), F.lit("ageRange missing or not an integer"))
         .when(c("code_type").isNull() | ~c("code_type").rlike(_CODE_TYPES),
               F.lit("user_day_code missing or not a string or integer"))
-        .when(c("date_text").isNull(), F.lit("unplug_hourTime.$date missing"))
+        .when(c("date_text").isNull(), F.lit("unplug_hourTime.$date missing or not a string"))
         .when(c("clock").isNull(), F.lit("unplug_hourTime.$date not a valid time")))
 
 
