@@ -28,16 +28,12 @@ def _files_sql(period: StudyPeriod) -> str:
     return ", ".join(f"'{f}'" for f in period.distinct_loaded_files())
 
 
-# DuckDB statement of the canonical trip row over a ``movements`` view: the
-# six trip fields non-null and a departure time of the accepted shape that
-# names a real calendar time, read as written (no offset applied).
-CANONICAL_TRIPS_SQL = r"""
-SELECT trip_id, idunplug_station AS origin, idplug_station AS destination,
-       CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month,
-       CAST(isodow(ts) - 1 AS INT) AS weekday, CAST(hour(ts) AS INT) AS hour,
-       CAST(ts AS DATE) AS trip_date, ageRange AS age_range, travel_time,
-       user_day_code, source_file
-FROM (
+# DuckDB statement of the ``movements`` rows whose six trip fields are
+# non-null and whose departure time has the accepted shape and names a real
+# calendar time: all columns, plus ``d`` (the time text) and ``ts`` (the
+# clock time as written, no offset applied).
+VALID_MOVEMENTS_SQL = r"""
+SELECT * FROM (
   SELECT *, CASE WHEN regexp_full_match(d, '\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}(Z|[+-]\d{2}:?\d{2})')
                   AND TRY_CAST(p.y AS INT) >= 1
                   AND CAST(p.h AS INT) < 24 AND CAST(p.mi AS INT) < 60 AND CAST(p.s AS INT) < 60
@@ -55,10 +51,16 @@ FROM (
 WHERE ts IS NOT NULL
 """
 
-
-# Valid movements rows with their text ``d`` and clock time ``ts``.
-VALID_MOVEMENTS_SQL = CANONICAL_TRIPS_SQL.replace(
-    "SELECT trip_id, idunplug_station AS origin", "SELECT *, trip_id AS _tid, idunplug_station AS origin", 1)
+# DuckDB statement of the canonical trip row: valid movements with calendar
+# fields read from the clock time as written.
+CANONICAL_TRIPS_SQL = f"""
+SELECT trip_id, idunplug_station AS origin, idplug_station AS destination,
+       CAST(year(ts) AS INT) AS year, CAST(month(ts) AS INT) AS month,
+       CAST(isodow(ts) - 1 AS INT) AS weekday, CAST(hour(ts) AS INT) AS hour,
+       CAST(ts AS DATE) AS trip_date, ageRange AS age_range, travel_time,
+       user_day_code, source_file
+FROM ({VALID_MOVEMENTS_SQL})
+"""
 
 
 def period_trips_sql(period: StudyPeriod = DEFAULT_PERIOD) -> str:
