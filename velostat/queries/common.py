@@ -75,8 +75,11 @@ TRIPS_SQL = period_trips_sql()
 
 def with_trips(select_sql: str) -> str:
     """Prefix a statement over ``trips`` with the default-period trips CTE
-    (merged into the statement's own WITH clause if it has one)."""
+    (merged into the statement's own WITH clause if it has one; a statement
+    starting with a comma continues a recursive WITH clause)."""
     body = select_sql.lstrip()
     if body.upper().startswith("WITH "):
         return f"WITH trips AS ({TRIPS_SQL}),\n{body[5:]}"
+    if body.startswith(","):
+        return f"WITH RECURSIVE trips AS ({TRIPS_SQL})\n{body}"
     return f"WITH trips AS ({TRIPS_SQL})\n{body}"
