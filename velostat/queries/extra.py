@@ -76,3 +76,9 @@ ROUND_TRIPS_REPORT_TEXT_SQL = with_trips("""
 SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, origin) AS INT) AS line_no,
        'Station ' || origin || ' ----> round trips ' || count(*) AS value
 FROM trips WHERE origin = destination GROUP BY origin""")
+
+# Routes carrying at least 0.1% of all trips, counted exactly.
+HEAVY_ROUTES_APPROX_SQL = with_trips("""
+SELECT origin, destination, CAST(count(*) AS DOUBLE) AS est_trips
+FROM trips GROUP BY origin, destination
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM trips)""")
