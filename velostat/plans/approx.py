@@ -7,6 +7,8 @@ does not grow with the number of trips.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,6 +54,9 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     routes = materialize(count_by_key(trips, ["origin", "destination"], "trips"))
     total = routes.agg(F.sum("trips")).first()[0] or 0
-    return (routes.where(F.col("trips") >= F.lit(min_share * total))
+    # Exact comparison trips / total >= min_share in integers, so a route at
+    # exactly the threshold is never lost to floating-point rounding.
+    share = Fraction(str(min_share))
+    return (routes.where(F.col("trips") * share.denominator >= F.lit(share.numerator * total))
             .select("origin", "destination", F.col("trips").cast("double").alias("est_trips"))
             .orderBy(F.desc("est_trips"), "origin", "destination"))
