@@ -27,14 +27,18 @@ from velostat.sources.lines import read_monthly_files
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     ap = argparse.ArgumentParser(prog="velostat", description=__doc__.split("\n")[0])
-    ap.add_argument("--years", type=int, nargs="+", required=True)
-    ap.add_argument("--months", type=int, nargs="+", required=True)
+    ap.add_argument("--years", type=int, nargs="+", required=True,
+                    help="years of the period; rates count four weeks per year and month")
+    ap.add_argument("--months", type=int, nargs="+", required=True,
+                    help="months (1-12) of every listed year")
     ap.add_argument("--input", required=True, help="folder of monthly JSON Lines files")
     ap.add_argument("--output", required=True, help="folder for the reports")
     ap.add_argument("--strict", action="store_true",
                     help="abort on an absent month or an undecodable line")
-    ap.add_argument("--exclude-years", type=int, nargs="*", default=[])
-    ap.add_argument("--exclude-months", type=int, nargs="*", default=[])
+    ap.add_argument("--exclude-years", type=int, nargs="*", default=[],
+                    help="years whose files are not read (divisors unchanged)")
+    ap.add_argument("--exclude-months", type=int, nargs="*", default=[],
+                    help="months whose files are not read (divisors unchanged)")
     return ap.parse_args(argv)
 
 
