@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from velostat.llm import byte_bpe, decontamination, line_dedup, quality, token_counts, token_files
 from velostat.llm.main_text import extract_main_text
 from velostat.llm.near_duplicates import near_duplicate_classes
+from velostat.llm.repeated_passages import remove_repeated_passages
 from velostat.session import work_dir
 
 
@@ -82,3 +83,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length in characters."""
     return extract_main_text(_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the passages of 35 or more words that occur more than
+    once: words before, words removed, and a digest of the text left."""
+    return remove_repeated_passages(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
