@@ -4,9 +4,8 @@ edges.
 The trips are first aggregated into one edge per directed route (map-side
 partial counts), so the iterative algorithms below run over a graph bounded
 by the square of the station count, not over trips. Each iteration is a
-DataFrame join and aggregation; lineage is cut with ``checkpoint()`` into the
-session's checkpoint folder every few iterations, so a lost executor never
-replays the whole iteration history.
+DataFrame join and aggregation whose result is written to the session's
+checkpoint folder, so a lost executor never replays earlier iterations.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from velostat.operators import components
 from velostat.operators.aggregates import count_by_key
 from velostat.operators.joins import join_small
-from velostat.session import ensure_checkpoint_dir
+from velostat.session import materialize
 
 
 def route_edges(trips: DataFrame) -> DataFrame:
@@ -31,78 +31,40 @@ def network_nodes(edges: DataFrame) -> DataFrame:
             .union(edges.select(F.col("dst").alias("station"))).distinct())
 
 
-def _matmul(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Product of two sparse matrices given as ``i, j, v`` entries. The right
-    factor is broadcast when its entry count is under the checked limit."""
-    right = b.select(F.col("i").alias("_k"), F.col("j").alias("_j"), F.col("v").alias("_v"))
-    return (join_small(a, right, a.j == right._k)
-            .groupBy("i", F.col("_j").alias("j"))
-            .agg(F.sum(F.col("v") * F.col("_v")).alias("v")))
-
-
-def _matvec(a: DataFrame, x: DataFrame) -> DataFrame:
-    """Product of a sparse matrix (``i, j, v``) and a vector (``i, x``)."""
-    return (a.join(x.select(F.col("i").alias("j"), "x"), "j")
-            .groupBy("i").agg(F.sum(F.col("v") * F.col("x")).alias("x")))
-
-
-def pagerank(edges: DataFrame, damping: float = 0.85, doublings: int = 8) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """PageRank of a weighted directed graph: ``station, rank`` summing to 1.
 
     rank(b) = (1 - d) / N + d * (sum over a with out(a) > 0 of
     rank(a) * w(a, b) / out(a) + sum over a with out(a) = 0 of rank(a) / N).
 
-    With dangling mass spread uniformly, like the teleport, the ranks are
-    the normalized solution of x = d * P^T x + 1, where P has a row only for
-    stations with outgoing trips. The series x = sum_k (d P^T)^k 1 is summed
-    by repeated squaring: after m doublings it holds 2^m terms, so the error
-    shrinks like d^(2^m) (8 doublings: below 1e-18) in 2m sparse joins
-    instead of hundreds of power-iteration rounds.
+    Power iteration: each round moves every station's rank along its routes.
+    The change shrinks at least by the damping factor a round, which bounds
+    all later changes together; iteration ends when that is below ``tolerance``.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    nodes = network_nodes(edges).checkpoint()
+    nodes = materialize(network_nodes(edges))
+    n = nodes.count()
     out = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    step = (edges.join(out, "src")
-            .select(F.col("dst").alias("i"), F.col("src").alias("j"),
-                    (F.lit(damping) * F.col("weight") / F.col("_out")).alias("v"))
-            .checkpoint())
-    x = nodes.select(F.col("station").alias("i"), F.lit(1.0).alias("x")).checkpoint()
-    for m in range(doublings):
-        moved = _matvec(step, x)
-        x = (x.join(moved.withColumnRenamed("x", "_m"), "i", "left")
-             .select("i", (F.col("x") + F.coalesce(F.col("_m"), F.lit(0.0))).alias("x"))
-             .checkpoint())
-        if m + 1 < doublings:
-            step = _matmul(step, step).checkpoint()
-    total = x.agg(F.sum("x")).first()[0]
-    return (x.select(F.col("i").alias("station"), (F.col("x") / F.lit(total)).alias("rank"))
-            .orderBy(F.desc("rank"), "station"))
-
-
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+    routes = materialize(edges.join(out, "src").select(
+        "src", F.col("dst").alias("station"), (F.col("weight") / F.col("_out")).alias("_share")))
+    ranks = nodes.withColumn("rank", F.lit(1.0) / n)
+    change = 1.0 if n else 0.0
+    while change * damping / (1 - damping) > tolerance:
+        moved = (join_small(routes, ranks.withColumnRenamed("station", "src"), "src")
+                 .groupBy("station").agg(F.sum(F.col("rank") * F.col("_share")).alias("_moved")))
+        arrived = materialize(ranks.join(moved, "station", "left")
+                              .withColumn("_moved", F.coalesce("_moved", F.lit(0.0))))
+        # Ranks of stations without outgoing trips spread over all.
+        spread = (1 - damping * arrived.agg(F.sum("_moved")).first()[0]) / n
+        new_rank = F.col("_moved") * damping + spread
+        change = arrived.agg(F.sum(F.abs(new_rank - F.col("rank")))).first()[0]
+        ranks = arrived.select("station", new_rank.alias("rank"))
+    return ranks.orderBy(F.desc("rank"), "station")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
     """``station, component``: the smallest station id of the station's
     connected part, linking two different stations joined by any trip in
-    either direction. A station with only round trips is its own part.
-
-    Min-label propagation: each round every station takes the smallest label
-    among itself and its neighbours, until no label changes.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    undirected = (links.union(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-                  .distinct().checkpoint())
-    labels = network_nodes(edges).select("station", F.col("station").alias("component")).checkpoint()
-    for _ in range(max_iter):
-        offers = (labels.join(undirected, labels.station == undirected.src)
-                  .groupBy(F.col("dst").alias("station"))
-                  .agg(F.min("component").alias("_offer")))
-        updated = (labels.join(offers, "station", "left")
-                   .select("station", F.least("component", F.coalesce("_offer", "component"))
-                           .alias("component"),
-                           (F.col("_offer") < F.col("component")).alias("_changed"))
-                   .checkpoint())
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("station", "component")
-        if not changed:
-            break
-    return labels.orderBy("station")
+    either direction. A station with only round trips is its own part."""
+    links = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    return (components.connected_components(links)
+            .withColumnRenamed("node", "station").orderBy("station"))
