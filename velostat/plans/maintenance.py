@@ -7,9 +7,9 @@
   redone by the next run, and no line is ever counted twice.
 * :func:`merge_trip_corrections` merges typed records into a current-trips
   table keyed by ``trip_id`` where the latest delivery (``ingested_at``)
-  wins and ``versions`` counts every delivered row. Each merge writes a new
-  snapshot version whose manifest lists the monthly files absorbed, so
-  merging the same files again changes nothing.
+  wins and ``versions`` counts every delivered row. Each file contributes
+  by itself, so merging the same files again changes nothing, and a file that
+  has grown since replaces what it contributed.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from velostat.period import StudyPeriod
 from velostat.operators.joins import join_small
 from velostat.plans.ingest import TRIPS_TABLE_COLUMNS, TRIPS_TABLE_TYPES
 from velostat.plans.quality import current_trip_columns
-from velostat.sinks.versioned import latest_version, read_version, write_version
 from velostat.sources.lines import select_period_lines, trips_from_lines
 
 CURRENT_TRIP_FIELDS = ["idunplug_station", "idplug_station", "departure_text", "travel_time",
@@ -75,21 +74,21 @@ def current_trips_table(spark: SparkSession, table_dir: str) -> DataFrame:
     so it is broadcast and prunes the table's partitions."""
     trips_path = os.path.join(table_dir, "trips")
     log_path = os.path.join(table_dir, "loaded_files")
+    schema = ", ".join(f"{c} {t}" for c, t in TRIPS_TABLE_TYPES)
     if not (_exists(spark, log_path) and _exists(spark, trips_path)):
-        schema = ", ".join(f"{c} {t}" for c, t in TRIPS_TABLE_TYPES)
         return spark.createDataFrame([], schema)
     latest = (spark.read.parquet(log_path).groupBy("source_file")
               .agg(F.max("load_id").alias("load_id")))
-    return (join_small(spark.read.parquet(trips_path), latest, ["source_file", "load_id"])
+    return (join_small(spark.read.schema(f"{schema}, load_id long").parquet(trips_path), latest, ["source_file", "load_id"])
             .select(*TRIPS_TABLE_COLUMNS))
 
 
-def latest_deliveries(rows: DataFrame) -> DataFrame:
-    """One row per ``trip_id``: the fields of its latest delivery and the
+def latest_deliveries(rows: DataFrame, *within: str) -> DataFrame:
+    """One row per ``trip_id`` (and ``within`` columns): the fields of its latest delivery and the
     summed ``versions``. Rows carry the current-trip columns and
     ``versions``."""
     latest = F.max_by(F.struct(*CURRENT_TRIP_FIELDS), F.col("ingested_at"))
-    return (rows.groupBy("trip_id")
+    return (rows.groupBy("trip_id", *(F.col(name).alias(f"_{name}") for name in within))
             .agg(latest.alias("_latest"), F.sum("versions").alias("versions"))
             .select("trip_id", *[F.col("_latest")[c].alias(c) for c in CURRENT_TRIP_FIELDS],
                     "versions"))
@@ -101,23 +100,38 @@ def as_current_rows(movements: DataFrame) -> DataFrame:
 
 
 def merge_trip_corrections(spark: SparkSession, movements: DataFrame, table_dir: str) -> DataFrame:
-    """Merge the monthly files of ``movements`` not yet absorbed into the
-    current-trips table at ``table_dir``; return the current table."""
-    current = latest_version(spark, table_dir)
-    merged_files: set[str] = set()
-    number = 0
-    if current:
-        number, folder = current
-        table, manifest = read_version(spark, folder)
-        merged_files = {r.source_file for r in manifest.collect()}
+    """Bring the current-trips table at ``table_dir`` up to date with the
+    monthly files of ``movements`` and return it.
+
+    Each file's contribution, its latest delivery and number of deliveries per
+    trip, is kept apart and combined when reading. A file whose number of
+    records or latest ``ingested_at`` has changed since it was merged is
+    merged anew, whole, and replaces its earlier contribution; other files are
+    not written again.
+    """
+    log_path = os.path.join(table_dir, "merged_files")
     # Delivered files: bounded by the number of monthly files.
-    delivered = {r.source_file for r in movements.select("source_file").distinct().collect()}
-    todo = sorted(delivered - merged_files)
-    if not todo:
-        return table if current else latest_deliveries(as_current_rows(movements.limit(0)))
-    batch = as_current_rows(movements.where(F.col("source_file").isin(todo)))
-    rows = table.unionByName(batch) if current else batch
-    manifest = spark.createDataFrame([(f,) for f in sorted(merged_files | set(todo))],
-                                     "source_file string")
-    folder = write_version(latest_deliveries(rows), manifest, table_dir, number + 1)
-    return read_version(spark, folder)[0]
+    delivered = {row["source_file"]: (row["records"], row["latest"]) for row in
+                 movements.groupBy("source_file").agg(
+                     F.count(F.lit(1)).alias("records"),
+                     F.unix_micros(F.max("ingested_at")).alias("latest")).collect()}
+    merged = {}
+    if _exists(spark, log_path):
+        for row in spark.read.parquet(log_path).orderBy("load_id").collect():
+            merged[row["source_file"]] = row["records"], row["latest"]
+    todo = sorted(name for name, state in delivered.items() if merged.get(name) != state)
+    if todo:
+        load_id = time.time_ns()
+        rows = as_current_rows(movements.where(F.col("source_file").isin(todo)))
+        (latest_deliveries(rows, "source_file").withColumn("load_id", F.lit(load_id))
+         .write.mode("append").partitionBy("source_file", "load_id")
+         .parquet(os.path.join(table_dir, "contributions")))
+        (spark.createDataFrame([(name, load_id, *delivered[name]) for name in todo],
+                               "source_file string, load_id long, records long, latest long")
+         .write.mode("append").parquet(log_path))
+    if not todo and not merged:
+        return latest_deliveries(as_current_rows(movements.limit(0)))
+    current = (spark.read.parquet(log_path).groupBy("source_file")
+               .agg(F.max("load_id").alias("load_id")))
+    contributions = spark.read.parquet(os.path.join(table_dir, "contributions"))
+    return latest_deliveries(join_small(contributions, current, ["source_file", "load_id"]))
