@@ -17,8 +17,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEPARTURE_TIME_SHAPE = (
-    r"^\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}(Z|[+-]\d{2}:?\d{2})$")
-_OFFSET = r"(Z|[+-]\d{2}:?\d{2})$"
+    r"^\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}\.\d{1,6}(Z|[+-]\d{2}:?\d{2})\z")
+_OFFSET = r"(Z|[+-]\d{2}:?\d{2})\z"
 
 
 def clock_time(text: Column) -> Column:
@@ -48,11 +48,10 @@ def offset_minutes(text: Column) -> Column:
 
 def event_instant(clock: Column, offset_min: Column) -> Column:
     """The UTC instant of a clock time: clock time minus its offset, as a
-    TIMESTAMP (instant) column."""
-    utc_wall = clock - F.make_dt_interval(F.lit(0), F.lit(0), offset_min)
-    # Re-express the UTC wall time in the session zone, where a cast to
-    # TIMESTAMP reads it, so the result is the same instant in any session.
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), utc_wall).cast("timestamp")
+    TIMESTAMP. Seconds are counted from 1970 as the clock shows them, so no
+    session time zone, nor its clock changes, takes part."""
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), clock)
+    return F.timestamp_seconds(seconds - offset_min * 60)
 
 
 def calendar_fields(ts: Column) -> dict[str, Column]:

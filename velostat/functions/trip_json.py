@@ -11,16 +11,13 @@ whose ``$date`` string passes :mod:`velostat.functions.departure_time`.
 Everything runs inside the JVM with ``from_json``:
 
 * the line must start with ``{`` and end with ``}``; it is wrapped as
-  ``[[line]]`` and parsed as an array of arrays of records, so a second
-  object, trailing text, a top-level array, a stray ``]`` or truncated JSON
-  makes the parse fail or yield sizes other than one;
+  ``[[line,{"__end":hash}]]`` and parsed as an array of arrays of records.
+  A second object, trailing text, a top-level array, a stray ``]`` or truncated
+  JSON makes the parse fail or leaves the end marker in another place;
 * the trip fields are read as VARIANT, which keeps each value's JSON type:
   the four numeric fields must be JSON integers within BIGINT range, and the
   rider code a string or an integer. A VARIANT conversion never fails, so a
   repeated key always ends with its last value, whatever its type.
-
-The only text this check lets through that strict JSON rejects is an object
-followed by ``]]`` and more text that again ends in ``}``.
 """
 
 from __future__ import annotations
@@ -40,6 +37,10 @@ TRIP_RECORD_SCHEMA = T.StructType([
     T.StructField("ageRange", T.VariantType()),
     T.StructField("user_day_code", T.VariantType()),
 ])
+# Follows the record in the wrapped text, with the text's hash as its value, so
+# that no line can hold its own marker.
+END_MARKER = "__end"
+PARSED_SCHEMA = T.StructType([*TRIP_RECORD_SCHEMA, T.StructField(END_MARKER, T.LongType())])
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                 "mode": "PERMISSIVE"}
@@ -53,8 +54,9 @@ _CODE_TYPES = r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$"
 def parse_line(value: Column) -> Column:
     """The line's text (without padding) parsed as ``[[record, ...]]``."""
     text = F.btrim(value, F.lit(LINE_PADDING))
-    return F.from_json(F.concat(F.lit("[["), text, F.lit("]]")),
-                       T.ArrayType(T.ArrayType(TRIP_RECORD_SCHEMA)), JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("[["), text, F.lit(f',{{"{END_MARKER}":'), F.xxhash64(text).cast("string"),
+                                 F.lit("}]]")),
+                       T.ArrayType(T.ArrayType(PARSED_SCHEMA)), JSON_OPTIONS)
 
 
 def json_integer(v: Column) -> Column:
@@ -76,7 +78,8 @@ def record_fields(value: Column, parsed: Column) -> Column:
     rec = F.get(inner, 0)
     date_text = json_string(rec["unplug_hourTime"]["$date"])
     one_object = (text.startswith("{") & text.endswith("}") & parsed.isNotNull()
-                  & (F.size(parsed) == 1) & inner.isNotNull() & (F.size(inner) == 1))
+                  & (F.size(parsed) == 1) & (F.size(inner) == 2)
+                  & F.get(inner, 1)[END_MARKER].eqNullSafe(F.xxhash64(text)))
     return F.struct(
         (text == "").alias("blank"),
         one_object.alias("one_object"),

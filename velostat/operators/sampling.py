@@ -36,17 +36,21 @@ def _thresholds(n: Column, k: Column, delta: float) -> tuple[Column, Column]:
 
 
 def stratified_sample(df: DataFrame, stratum: str, rate: float, seed: int,
-                      delta: float = DELTA) -> DataFrame:
-    """About ``rate`` of the rows of every ``stratum`` value, reproducible
-    for the same input and ``seed``; each row at most once."""
-    keyed = df.withColumn("_u", F.rand(seed))
+                      delta: float = DELTA, row_id: str | None = None) -> DataFrame:
+    """About ``rate`` of the rows of every ``stratum`` value, each row at most
+    once. With ``row_id``, a column that tells rows apart and stays the same
+    however the input is split, the same ``seed`` draws the same rows again;
+    without it, only if the input is split the same way."""
+    uniform = (F.rand(seed) if row_id is None else
+               F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(row_id)), 11) / float(1 << 53))
+    keyed = df.withColumn("_u", uniform)
     frac_key = F.abs(F.xxhash64(F.col(stratum), F.lit(seed))) % 1_000_003 / 1_000_003.0
     sizes = (df.groupBy(stratum).agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("_k", F.floor(F.col("_n") * rate)
                          + F.when(frac_key < F.col("_n") * rate - F.floor(F.col("_n") * rate), 1)
                          .otherwise(0)))
     low, high = _thresholds(F.col("_n"), F.col("_k"), delta)
-    sizes = sizes.withColumn("_low", low).withColumn("_high", high)
+    sizes = materialize(sizes.withColumn("_low", low).withColumn("_high", high))
     # One row per stratum: broadcast after a size check, so the hot stratum
     # is never shuffled to one task.
     marked = join_small(keyed, sizes.select(stratum, "_k", "_low", "_high"), stratum)

@@ -173,15 +173,23 @@ def busiest_hour_by_station(trips: DataFrame) -> DataFrame:
             .orderBy("station"))
 
 
-def station_day_anomalies(trips: DataFrame, threshold: float = 3.0) -> DataFrame:
+def station_day_anomalies(trips: DataFrame, threshold: int = 3) -> DataFrame:
     """Station-days whose departures differ from the station's mean for that
-    weekday by more than ``threshold`` population standard deviations."""
+    weekday by more than ``threshold`` population standard deviations.
+
+    With n days of sum s and sum of squares q, |x - s/n| > t * sd is compared
+    as (n x - s)^2 > t^2 (n q - s^2), in whole numbers: many days lie exactly
+    on the limit, where rounding would decide."""
     daily = station_daily_departures(trips).withColumn("_wd", F.weekday("trip_date"))
     w = Window.partitionBy("station", "_wd")
     stats = (daily.withColumn("mean", F.avg("departures").over(w))
-             .withColumn("sd", F.stddev_pop("departures").over(w)))
-    return (stats.where((F.col("sd") > 0)
-                        & (F.abs(F.col("departures") - F.col("mean")) > threshold * F.col("sd")))
+             .withColumn("sd", F.stddev_pop("departures").over(w))
+             .withColumn("_n", F.count(F.lit(1)).over(w))
+             .withColumn("_s", F.sum("departures").over(w))
+             .withColumn("_q", F.sum(F.col("departures") * F.col("departures")).over(w)))
+    return (stats.where("_n * CAST(_q AS DECIMAL(19, 0)) > _s * CAST(_s AS DECIMAL(19, 0))")
+            .where(f"(_n * departures - _s) * CAST(_n * departures - _s AS DECIMAL(19, 0)) > "
+                   f"{int(threshold) ** 2} * (_n * CAST(_q AS DECIMAL(19, 0)) - _s * CAST(_s AS DECIMAL(19, 0)))")
             .select("station", "trip_date", "departures", "mean", "sd",
                     ((F.col("departures") - F.col("mean")) / F.col("sd")).alias("z"))
             .orderBy("station", "trip_date"))

@@ -219,11 +219,13 @@ SELECT station, hour, trips, share FROM (
 
 STATION_DAY_ANOMALIES_SQL = with_trips("""
 SELECT station, trip_date, departures, mean, sd, (departures - mean) / sd AS z FROM (
-  SELECT *, avg(departures) OVER w AS mean, stddev_pop(departures) OVER w AS sd FROM (
+  SELECT *, avg(departures) OVER w AS mean, stddev_pop(departures) OVER w AS sd,
+         count(*) OVER w AS n, CAST(sum(departures) OVER w AS HUGEINT) AS s,
+         CAST(sum(departures * departures) OVER w AS HUGEINT) AS q FROM (
     SELECT origin AS station, trip_date, count(*) AS departures, isodow(trip_date) AS wd
     FROM trips GROUP BY origin, trip_date)
   WINDOW w AS (PARTITION BY station, wd))
-WHERE sd > 0 AND abs(departures - mean) > 3 * sd""")
+WHERE n * q > s * s AND (n * departures - s) * (n * departures - s) > 9 * (n * q - s * s)""")
 
 UNIQUE_RIDERS_CALENDAR_DIVISOR_SQL = f"""
 WITH trips AS ({CANONICAL_TRIPS_SQL}),

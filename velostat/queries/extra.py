@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from velostat.operators.sampling import stratified_sample
 from velostat.plans import approx as Ap
 from velostat.plans import studies as S
-from velostat.queries.common import N_WEEKS, study_trips, with_trips
+from velostat.queries.common import DEFAULT_PERIOD, N_WEEKS, movements, study_trips, with_trips
 from velostat.session import work_dir
+from velostat.sources.movements import canonical_trips, select_files
 from velostat.sinks.reports import flat_report, grouped_report, number_blocks, text, write_lines
 
 SAMPLE_RATE = 0.01
@@ -34,7 +35,11 @@ def heavy_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A reproducible 1% sample of trips within every departure station."""
-    return stratified_sample(study_trips(spark, data_dir), "origin", SAMPLE_RATE, SAMPLE_SEED)
+    # A row's place in its file is the same however the scan is split.
+    records = select_files(movements(spark, data_dir).withColumn(
+        "_row", F.xxhash64("_metadata.file_name", "_metadata.row_index")), DEFAULT_PERIOD)
+    return stratified_sample(canonical_trips(records, "_row"), "origin", SAMPLE_RATE, SAMPLE_SEED,
+                             row_id="_row").drop("_row")
 
 
 def round_trips_report_lines(result: DataFrame) -> DataFrame:

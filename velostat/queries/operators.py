@@ -23,7 +23,7 @@ from velostat.session import work_dir
 from velostat.sinks.tables import write_table
 from velostat.sources.lines import line_fields, select_period_lines, trips_from_lines
 from velostat.sources.movements import departure_text, missing_field, with_clock
-from velostat.sources.reports import number, tokens
+from velostat.sources.reports import checked_numbers, tokens
 from velostat.sources.tables import read_table
 
 
@@ -157,7 +157,7 @@ def tokenize_report_line(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_report_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last token of every non-blank report line as a number."""
     t = tokenize_report_line(spark, data_dir).where(F.size("tokens") > 0)
-    return t.select("report", "line_no", number(F.element_at("tokens", -1), "y").alias("y"))
+    return checked_numbers(t, "report", "line_no", y=F.element_at("tokens", -1))
 
 
 def write_flat_report(spark: SparkSession, data_dir: str) -> DataFrame:

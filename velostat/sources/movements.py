@@ -54,16 +54,17 @@ def with_event_time(movements: DataFrame, *keep: str) -> DataFrame:
             .drop("_offset"))
 
 
-def canonical_trips(movements: DataFrame) -> DataFrame:
+def canonical_trips(movements: DataFrame, *carried: str) -> DataFrame:
     """Valid records as canonical trip rows; invalid records are dropped.
 
     Columns: trip_id, origin, destination, year, month, weekday (Monday 0),
     hour, trip_date, age_range, travel_time, user_day_code, source_file.
-    Calendar fields come from the clock time as written.
+    Calendar fields come from the clock time as written. ``carried`` columns
+    of ``movements`` are kept behind them.
     """
     present = movements.where(~missing_field())
     parsed = with_clock(present, "trip_id", "idunplug_station", "idplug_station",
-                        "ageRange", "travel_time", "user_day_code", "source_file")
+                        "ageRange", "travel_time", "user_day_code", "source_file", *carried)
     cal = calendar_fields(F.col("clock"))
     return (parsed.where(F.col("clock").isNotNull())
             .select(F.col("trip_id"), F.col("idunplug_station").alias("origin"),
@@ -71,7 +72,7 @@ def canonical_trips(movements: DataFrame) -> DataFrame:
                     cal["year"].alias("year"), cal["month"].alias("month"),
                     cal["weekday"].alias("weekday"), cal["hour"].alias("hour"),
                     cal["trip_date"].alias("trip_date"), F.col("ageRange").alias("age_range"),
-                    F.col("travel_time"), F.col("user_day_code"), F.col("source_file")))
+                    F.col("travel_time"), F.col("user_day_code"), F.col("source_file"), *carried))
 
 
 def select_files(df: DataFrame, period: StudyPeriod) -> DataFrame:
