@@ -56,14 +56,15 @@ class WordEncoder:
         core, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
         if not _LETTERS.fullmatch(core):
             ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-        else:
-            # Letters only: normalizing is lower-casing, and there is one
-            # piece, so the model can be asked directly.
-            piece = core.lower().encode().decode("latin-1").translate(self._symbols)
+        elif core.lower() == word:
+            # Small letters only: there is nothing to normalize and one piece,
+            # so the model can be asked directly.
+            piece = word.encode().decode("latin-1").translate(self._symbols)
             ids = [token.id for token in self._model.tokenize(piece)]
-            if mark:
-                at = self._numbers[mark]
-                ids += self._ids[self._starts[at]:self._starts[at + 1]]
+        else:
+            ids = array("i")
+            for number in [self._numbers[part] for part in (core.lower(), mark) if part]:
+                ids += self._ids[self._starts[number]:self._starts[number + 1]]
         self._ids.extend(ids)
         self._starts.append(len(self._ids))
         return len(self._starts) - 2
