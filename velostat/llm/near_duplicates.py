@@ -75,7 +75,9 @@ def within_distance(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     number of edits, how far can each diagonal be followed?
     """
     last, mismatches = len(b) - len(a), {}
-    if abs(last) > limit or _unmatched(a, b) > limit:
+    # An edit leaves one word without a partner, and two pairs of neighbours.
+    if (abs(last) > limit or _unmatched(a, b) > limit
+            or _unmatched(_neighbours(a), _neighbours(b)) > 2 * limit):
         return False
 
     def follow(diagonal: int, at: int) -> int:
@@ -99,9 +101,13 @@ def within_distance(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     return False
 
 
+def _neighbours(words: np.ndarray) -> np.ndarray:
+    """One number for each two words in a row."""
+    return words[:-1] * np.int64(0x5851F42D4C957F2D) + words[1:]
+
+
 def _unmatched(a: np.ndarray, b: np.ndarray) -> int:
-    """Words of the longer text without a partner, in whatever order: at least
-    so many edits are needed."""
+    """Members of the longer sequence without a partner, in whatever order."""
     words, counts = np.unique(np.concatenate([a, b]), return_inverse=True)
     common = np.minimum(np.bincount(counts[:len(a)], minlength=len(words)),
                         np.bincount(counts[len(a):], minlength=len(words))).sum()
