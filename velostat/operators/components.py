@@ -17,7 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends when a round changes nothing. Only minima are aggregated per node, so
     a node with very many links needs no more memory than others.
     """
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     current = materialize(_ordered(links))
     state = _fingerprint(current)
     while True:
@@ -38,17 +38,16 @@ def _ordered(links: DataFrame) -> DataFrame:
 
 def _to_larger(links: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest of its neighbourhood."""
-    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("to"))
+    ends = links.select(F.explode(F.array("a", "b")).alias("a"), F.col("a").alias("smaller"))
+    smallest = ends.groupBy("a").agg(F.min("smaller").alias("to"))
     return _ordered(links.join(smallest, "a").select(F.col("to").alias("a"), "b"))
 
 
 def _to_smaller(links: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the smallest of these."""
     smallest = links.groupBy("b").agg(F.min("a").alias("to"))
-    joined = links.join(smallest, "b")
-    return _ordered(joined.select("a", F.col("to").alias("b"))
-                    .union(joined.select(F.col("b").alias("a"), F.col("to").alias("b"))))
+    return _ordered(links.join(smallest, "b")
+                    .select(F.explode(F.array("a", "b")).alias("a"), F.col("to").alias("b")))
 
 
 def _fingerprint(links: DataFrame) -> tuple:
