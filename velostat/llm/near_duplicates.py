@@ -16,6 +16,7 @@ deleted or replaced. Classes are the connected components of the links.
 from __future__ import annotations
 
 from bisect import bisect_left
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -135,12 +136,17 @@ def _aligned(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     """The ``pairs`` (a, b) whose texts are similar enough."""
 
     def align(batches):
+        # Pairs arrive sorted by their first text, which many may share.
+        @lru_cache(maxsize=4)
+        def words(text: str) -> np.ndarray:
+            return np.fromiter(map(hash, tokens_of(text)), np.int64)
+
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 similar = []
                 for left, right in zip(texts_of(batch, "text_a"), texts_of(batch, "text_b")):
-                    a, b = (np.fromiter(map(hash, tokens_of(text)), np.int64) for text in (left, right))
+                    a, b = words(left), words(right)
                     limit = int((1 - min_similarity) * max(len(a), len(b)) + 1e-9)
                     similar.append(within_distance(a, b, limit))
                 yield batch.filter(pa.array(similar, pa.bool_())).select(["a", "b"])
@@ -185,7 +191,8 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
                   .filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
     more = materialize(_aligned(materialize(open_pairs), source, min_similarity))
     if not more.isEmpty():
-        classes = connected_components(links.union(more))
+        found = classes.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        classes = connected_components(found.union(more))
     members = (sketches.select("doc_id", "digest").join(texts.select("digest", "text_id"), "digest")
                .join(classes, F.col("text_id") == F.col("node"), "left")
                .select("doc_id", F.coalesce("component", "text_id").alias("class_id")))
