@@ -19,7 +19,7 @@ from velostat.session import materialize
 # 5% error bound.
 DISTINCT_RSD = 0.01
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_unique_riders_by_weekday(trips: DataFrame, n_weeks: int) -> DataFrame:
