@@ -115,6 +115,19 @@ def test_near_duplicates(spark):
     assert near_duplicates.near_duplicate_classes(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_duplicates_up_to_the_limit(spark):
+    draw = random.Random(8)
+    texts = []
+    for n in range(120):
+        words = sentence(draw, 200).split()
+        edited = list(words)
+        for at in draw.sample(range(200), (20, 30, 40)[n % 3]):
+            edited[at] = f"new{at}"
+        texts += [" ".join(words), " ".join(edited)]
+    rows = near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()
+    assert dict(rows) == {n: n - n % 2 for n in range(240)}
+
+
 def test_leaks_are_found_in_any_order(spark):
     draw = random.Random(3)
     item, other = sentence(draw, 30).split(), sentence(draw, 30).split()

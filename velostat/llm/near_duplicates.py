@@ -1,7 +1,7 @@
 """Near-duplicate texts by order-sensitive MinHash and banded alignment.
 
 Texts are compared as sequences of words (lower case, no punctuation). Their
-five-word shingles are labelled by occurrence, so that repetition counts. Each
+four-word shingles are labelled by occurrence, so that repetition counts. Each
 of several hash functions picks the two smallest labelled shingles, and the
 pair *in text order* is a key: texts share it only if they have both and in
 the same order, which follows edit similarity more closely than set overlap.
@@ -28,11 +28,13 @@ from velostat.llm.decontamination import tokens_of, window_hashes
 from velostat.operators.components import connected_components
 from velostat.session import materialize
 
-SHINGLE_WORDS = 5
+SHINGLE_WORDS = 4
 MIN_SIMILARITY = 0.8
-# With shingle overlap 0.5 a key agrees in about a quarter of cases, so one of
-# 24 does in 99.9 %.
-N_KEYS = 24
+# A fifth of the words replaced here and there leaves a shingle overlap of about
+# 0.26. A key then agrees in one of 15 cases, and one of 128 in 99.9 %.
+N_KEYS = 128
+# Ranks computed at a time, so that they stay in the processor's cache.
+_BLOCK_RANKS = 1 << 16
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, N_KEYS, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -60,11 +62,13 @@ def labelled_shingles(tokens: list[bytes]) -> np.ndarray:
 def order_keys(tokens: list[bytes]) -> np.ndarray:
     """The keys of a text with at least one token."""
     shingles = labelled_shingles(tokens)
-    ranks = _FACTORS[:, None] * shingles[None, :]
-    rows = np.arange(N_KEYS)
-    smallest = ranks.argmin(axis=1)
-    ranks[rows, smallest] = ~np.uint64(0)
-    second = ranks.argmin(axis=1)
+    smallest, second = np.empty((2, N_KEYS), np.int64)
+    step = max(1, _BLOCK_RANKS // len(shingles))
+    for start in range(0, N_KEYS, step):
+        ranks = _FACTORS[start:start + step, None] * shingles[None, :]
+        found = smallest[start:start + step] = ranks.argmin(axis=1)
+        ranks[np.arange(len(ranks)), found] = ~np.uint64(0)
+        second[start:start + step] = ranks.argmin(axis=1)
     first, last = np.minimum(smallest, second), np.maximum(smallest, second)
     return _mixed(_mixed(shingles[first] + _FACTORS) + shingles[last]).view(np.int64)
 
