@@ -128,6 +128,23 @@ def test_near_duplicates_up_to_the_limit(spark):
     assert dict(rows) == {n: n - n % 2 for n in range(240)}
 
 
+@pytest.mark.parametrize("block", [1024, 16])
+def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
+    draw = random.Random(9)
+    template = sentence(draw, 158)
+    texts = []
+    for n in range(60):
+        own = [f"own{n}x{at}" for at in range(42)]
+        # Three words more in common than the template, but no phrase.
+        other = [word if at in (10, 20, 30) else f"other{n}x{at}" for at, word in enumerate(own)]
+        texts += [" ".join([template, *words]) for words in (own, other)]
+    order = draw.sample(range(120), 120)
+    rows = near_duplicates.near_duplicate_classes(frame(spark, [texts[at] for at in order])).collect()
+    place = {at: n for n, at in enumerate(order)}
+    assert dict(rows) == {n: min(n, place[at ^ 1]) for n, at in enumerate(order)}
+
+
 def test_leaks_are_found_in_any_order(spark):
     draw = random.Random(3)
     item, other = sentence(draw, 30).split(), sentence(draw, 30).split()

@@ -1,4 +1,4 @@
-"""Near-duplicate texts by order-sensitive MinHash and banded alignment.
+"""Near-duplicate texts by order-sensitive MinHash and alignment.
 
 Texts are compared as sequences of words (lower case, no punctuation). Their
 four-word shingles are labelled by occurrence, so that repetition counts. Each
@@ -6,16 +6,16 @@ of several hash functions picks the two smallest labelled shingles, and the
 pair *in text order* is a key: texts share it only if they have both and in
 the same order, which follows edit similarity more closely than set overlap.
 
-Texts that share a key are candidates. Each key's texts are compared with the
-smallest and the largest id among them, not with each other, and a comparison
-is left out if earlier ones have put both texts in one class. An alignment
-within a band decides: at most 20 % of the longer text's words may be inserted,
-deleted or replaced. Classes are the connected components of the links.
+Texts that share a key are candidates. Each key's texts are first compared with
+the smallest and the largest id among them, which brings most near duplicates
+together. Then all others that share a key are compared with each other, unless
+they are in one class by now or their word counts alone rule them out. An
+alignment decides: at most 20 % of the longer text's words may be
+inserted, deleted or replaced. Classes are the connected components of the links.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +35,10 @@ MIN_SIMILARITY = 0.8
 N_KEYS = 128
 # Ranks computed at a time, so that they stay in the processor's cache.
 _BLOCK_RANKS = 1 << 16
+# Word counts are kept for so many groups of words.
+PROFILE_SIZE = 256
+# Texts of one key that are compared with each other at a time, about.
+BLOCK_TEXTS = 1024
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, N_KEYS, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -76,34 +80,32 @@ def order_keys(tokens: list[bytes]) -> np.ndarray:
 def within_distance(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` edits turn ``a`` into ``b``.
 
-    Aligns along diagonals inside the band that ``limit`` leaves: for each
-    number of edits, how far can each diagonal be followed?
+    Myers' bit-parallel alignment: one column of the table of distances is held
+    as the bits where it rises and falls, so that each word of ``b`` takes a few
+    operations on integers of ``len(a)`` bits.
     """
-    last, mismatches = len(b) - len(a), {}
     # An edit leaves one word without a partner, and two pairs of neighbours.
-    if (abs(last) > limit or _unmatched(a, b) > limit
+    if (abs(len(b) - len(a)) > limit or _unmatched(a, b) > limit
             or _unmatched(_neighbours(a), _neighbours(b)) > 2 * limit):
         return False
-
-    def follow(diagonal: int, at: int) -> int:
-        places = mismatches.get(diagonal)
-        if places is None:
-            start, end = max(0, -diagonal), min(len(a), len(b) - diagonal)
-            differ = a[start:end] != b[start + diagonal:end + diagonal]
-            places = mismatches[diagonal] = [*(np.flatnonzero(differ) + start).tolist(), end]
-        return places[min(bisect_left(places, at), len(places) - 1)]
-
-    reached = {0: follow(0, 0)}
-    for edits in range(limit + 1):
-        if reached.get(last, -1) >= len(a):
-            return True
-        spare = limit - edits - 1
-        reached = {diagonal: follow(diagonal, max(reached.get(diagonal, -2) + 1,
-                                                  reached.get(diagonal - 1, -2),
-                                                  reached.get(diagonal + 1, -2) + 1))
-                   for diagonal in range(max(-edits - 1, last - spare, -len(a)),
-                                         min(edits + 1, last + spare, len(b)) + 1)}
-    return False
+    if not len(a) or not len(b):
+        return True
+    places: dict[int, int] = {}
+    for at, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << at
+    every, last = (1 << len(a)) - 1, len(a) - 1
+    rises, falls, distance, left = every, 0, len(a), len(b)
+    for word in b.tolist():
+        equal = places.get(word, 0)
+        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & every
+        up, down = falls | (every ^ (level | rises)), level & rises
+        distance += (up >> last) - (down >> last)
+        left -= 1
+        if distance - left > limit:
+            return False
+        up = (up << 1 | 1) & every
+        rises, falls = (down << 1 & every) | (every ^ (level | up)), up & level
+    return True
 
 
 def _neighbours(words: np.ndarray) -> np.ndarray:
@@ -119,8 +121,46 @@ def _unmatched(a: np.ndarray, b: np.ndarray) -> int:
     return max(len(a), len(b)) - int(common)
 
 
+def word_profile(tokens: list[bytes]) -> np.ndarray:
+    """How many words fall into each group of words, 255 at most."""
+    groups = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)) % np.uint64(PROFILE_SIZE)
+    return np.minimum(np.bincount(groups.astype(np.int64), minlength=PROFILE_SIZE), 255).astype(np.uint8)
+
+
+def _edit_limit(n_words, min_similarity: float):
+    """The edits allowed if the longer text has ``n_words``."""
+    return np.floor((1 - min_similarity) * n_words + 1e-9).astype(np.int64)
+
+
+def possible_pairs(profiles: np.ndarray, n_words: np.ndarray, classes: np.ndarray, blocks: np.ndarray,
+                   min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the pairs in different classes that may be similar enough.
+
+    Every edit changes the counts of two words at most, so that pairs whose
+    counts differ by more are ruled out for certain. If the texts are from two
+    blocks, only pairs with one from each are looked at.
+    """
+    lefts, rights = [], []
+    across = blocks.min() != blocks.max()
+    for at in range(len(profiles) - 1):
+        longer = np.maximum(n_words[at + 1:], n_words[at])
+        apart = np.abs(n_words[at + 1:] - n_words[at])
+        limit = _edit_limit(longer, min_similarity)
+        possible = (classes[at + 1:] != classes[at]) & (apart <= limit)
+        if across:
+            possible &= blocks[at + 1:] != blocks[at]
+        others = np.flatnonzero(possible)
+        if len(others):
+            theirs = profiles[others + at + 1]
+            differ = (np.maximum(theirs, profiles[at]) - np.minimum(theirs, profiles[at])).sum(axis=1, dtype=np.int64)
+            others = others[differ + apart[others] <= 2 * limit[others]]
+            lefts.append(np.full(len(others), at))
+            rights.append(others + at + 1)
+    return tuple(np.concatenate([np.empty(0, np.int64), *found]) for found in (lefts, rights))
+
+
 def _sketches(source: DataFrame) -> DataFrame:
-    """(doc_id, digest, keys); texts without a token are left out."""
+    """(doc_id, digest, keys, n_words, profile); texts without a token are left out."""
 
     def sketch(batches):
         for batch in text_slices(batches):
@@ -129,11 +169,90 @@ def _sketches(source: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(rows, pa.int64())),
                  pa.array([xxhash.xxh3_128_digest(b" ".join(tokens[at])) for at in rows], pa.binary()),
-                 list_column([order_keys(tokens[at]) for at in rows], np.int64)],
-                ["doc_id", "digest", "keys"])
+                 list_column([order_keys(tokens[at]) for at in rows], np.int64),
+                 pa.array([len(tokens[at]) for at in rows], pa.int64()),
+                 pa.array([word_profile(tokens[at]).tobytes() for at in rows], pa.binary())],
+                ["doc_id", "digest", "keys", "n_words", "profile"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return source.mapInArrow(sketch, f"doc_id {kind}, digest binary, keys array<long>")
+    return source.mapInArrow(sketch, f"doc_id {kind}, digest binary, keys array<long>, n_words long, profile binary")
+
+
+def _groups(batches, columns: list[str]):
+    """Tables of whole groups, from batches sorted by ``columns``, with the
+    places where groups begin and the end."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        if held is not None:
+            table = pa.concat_tables([held, table])
+        if table.num_rows:
+            starts = _starts(table, columns)
+            if len(starts) > 2:
+                yield table.slice(0, starts[-2]).combine_chunks(), starts[:-1]
+            held = table.slice(starts[-2])
+    if held is not None:
+        yield held.combine_chunks(), np.array([0, held.num_rows])
+
+
+def _starts(table: pa.Table, columns: list[str]) -> np.ndarray:
+    new = np.zeros(table.num_rows - 1, bool)
+    for column in columns:
+        new |= np.diff(table.column(column).to_numpy()) != 0
+    return np.concatenate([[0], np.flatnonzero(new) + 1, [table.num_rows]])
+
+
+def _shared(keyed: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` (key, text_id) whose key other texts have too."""
+
+    def shared(batches):
+        for table, starts in _groups(batches, ["key"]):
+            sizes = np.diff(starts)
+            yield from table.filter(pa.array(np.repeat(sizes > 1, sizes))).to_batches()
+
+    return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(shared, keyed.schema)
+
+
+def _uncompared(shared: DataFrame, classes: DataFrame, sketches: DataFrame,
+                min_similarity: float) -> DataFrame:
+    """(a, b) for all texts that share a key, are in different classes and may
+    be similar enough."""
+    members = (shared.join(classes, F.col("text_id") == F.col("node"), "left")
+               .select("key", "text_id", F.coalesce("component", "text_id").alias("class_id")))
+    # Of two texts, each has been compared with the other.
+    mixed = (members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"),
+                                        F.count(F.lit(1)).alias("n"))
+             .filter("low < high AND n > 2")
+             .select("key", F.ceil(F.col("n") / BLOCK_TEXTS).alias("n_blocks")))
+    # Each two blocks of a key's texts meet once.
+    dealt = (members.join(mixed, "key")
+             .withColumn("block", F.pmod(F.xxhash64("text_id"), "n_blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+             .join(sketches.select(F.col("doc_id").alias("text_id"), "n_words", "profile"), "text_id")
+             .select("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                     "block", "text_id", F.xxhash64("class_id").alias("class_hash"), "n_words", "profile"))
+    meeting = ["key", "first", "second"]
+
+    def compare(batches):
+        for table, starts in _groups(batches, meeting):
+            profiles = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint8).reshape(-1, PROFILE_SIZE)
+            n_words, classes, blocks, first, second = (
+                table.column(name).to_numpy() for name in ("n_words", "class_hash", "block", "first", "second"))
+            ids = table.column("text_id").combine_chunks()
+            for start, end in zip(starts[:-1], starts[1:]):
+                part = slice(start, end)
+                if first[start] != second[start] and blocks[part].min() == blocks[part].max():
+                    continue
+                left, right = possible_pairs(profiles[part], n_words[part], classes[part], blocks[part],
+                                             min_similarity)
+                if len(left):
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(left + start)),
+                                                      ids.take(pa.array(right + start))], ["a", "b"])
+
+    kind = shared.schema["text_id"].dataType.simpleString()
+    return (dealt.repartition(*meeting).sortWithinPartitions(*meeting)
+            .mapInArrow(compare, f"a {kind}, b {kind}")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
@@ -151,7 +270,7 @@ def _aligned(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
                 similar = []
                 for left, right in zip(texts_of(batch, "text_a"), texts_of(batch, "text_b")):
                     a, b = words(left), words(right)
-                    limit = int((1 - min_similarity) * max(len(a), len(b)) + 1e-9)
+                    limit = int(_edit_limit(max(len(a), len(b)), min_similarity))
                     similar.append(within_distance(a, b, limit))
                 yield batch.filter(pa.array(similar, pa.bool_())).select(["a", "b"])
 
@@ -173,9 +292,10 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     source = id_and_text(docs, id_col, text_col)
     sketches = materialize(_sketches(source))
     # Equal texts first: one of them stands for all.
-    texts = materialize(sketches.groupBy("digest").agg(F.min("doc_id").alias("text_id"),
-                                                       F.first("keys").alias("keys")))
-    keyed = texts.select("text_id", F.explode("keys").alias("key"))
+    texts = materialize(sketches.groupBy("digest").agg(F.min("doc_id").alias("text_id")))
+    standing = sketches.join(texts.select(F.col("text_id").alias("doc_id")), "doc_id", "left_semi")
+    keyed = materialize(_shared(standing.select(F.explode("keys").alias("key"),
+                                                F.col("doc_id").alias("text_id"))))
     hubs = (keyed.groupBy("key").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
             .filter("low < high"))
     pairs = materialize(
@@ -194,6 +314,11 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
                   .join(side[0], "a", "left").join(side[1], "b", "left")
                   .filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
     more = materialize(_aligned(materialize(open_pairs), source, min_similarity))
+    if not more.isEmpty():
+        found = classes.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        classes = materialize(connected_components(found.union(more)))
+    rest = _uncompared(keyed, classes, sketches, min_similarity).join(pairs, ["a", "b"], "left_anti")
+    more = materialize(_aligned(materialize(rest), source, min_similarity))
     if not more.isEmpty():
         found = classes.select(F.col("component").alias("a"), F.col("node").alias("b"))
         classes = connected_components(found.union(more))
