@@ -128,7 +128,7 @@ def test_near_duplicates_up_to_the_limit(spark):
     assert dict(rows) == {n: n - n % 2 for n in range(240)}
 
 
-@pytest.mark.parametrize("block", [1024, 16])
+@pytest.mark.parametrize("block", [4096, 16])
 def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block)
     draw = random.Random(9)

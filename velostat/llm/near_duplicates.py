@@ -38,7 +38,7 @@ _BLOCK_RANKS = 1 << 16
 # Word counts are kept for so many groups of words.
 PROFILE_SIZE = 256
 # Texts of one key that are compared with each other at a time, about.
-BLOCK_TEXTS = 1024
+BLOCK_TEXTS = 4096
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, N_KEYS, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
