@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from velostat.llm import byte_bpe, decontamination, line_dedup, quality, token_counts, token_files
+from velostat.llm.collocations import find_collocations
+from velostat.llm.exact_duplicates import exact_duplicates
 from velostat.llm.main_text import extract_main_text
 from velostat.llm.near_duplicates import near_duplicate_classes
 from velostat.llm.repeated_passages import remove_repeated_passages
@@ -90,3 +92,13 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     once: words before, words removed, and a digest of the text left."""
     return remove_repeated_passages(_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return find_collocations(_table(spark, data_dir, "documents"))
+
+
+def equal_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of those with the same text."""
+    return exact_duplicates(_table(spark, data_dir, "documents"))
