@@ -33,22 +33,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from velostat.llm.batches import text_slices
 from velostat.session import materialize
 
 UNKNOWN_LANGUAGE = "und"
-SLICE_BYTES = 24 << 20
+SLICE_BYTES = 2 << 20  # counting takes some thirty times this in memory
 SCORE_SCALE = 2_000_000
 COUNT_SCHEMA = "lang string, phrase string, words int, bit long, n long"
 
-# What a byte of a text does: part of a word, between words, or between pieces.
-WORD, SPACE, BREAK = 0, 1, 2
-BYTE_KINDS = np.full(256, WORD, np.uint8)
-BYTE_KINDS[list(b" \t")] = SPACE
-BYTE_KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
+# Bytes between words; the second kind also ends a piece.
+SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
+# Each byte as 0 (in a word), 1 (space) or 2 (break).
+BYTE_KINDS = bytes(1 if byte in SPACES else 2 if byte in BREAKS else 0 for byte in range(256))
 LOWER_CASE = bytes(range(256)).lower()  # bytes.lower changes A-Z only
 
 
@@ -85,34 +84,39 @@ def split_words(texts: pa.Array, languages: pa.Array) -> Words:
     texts = pc.fill_null(texts.cast(pa.large_binary()), b"")
     lengths = pc.binary_length(texts).to_numpy(zero_copy_only=False)
     # A line end between texts keeps the last word of one off the next.
-    joined_texts = b"\n".join(texts.to_pylist()).translate(LOWER_CASE) + b"\n"
-    data = np.frombuffer(joined_texts, np.uint8)
-    kinds = BYTE_KINDS[data]
-    inside = np.concatenate(([False], kinds == WORD))
+    data = b"\n".join(texts.to_pylist()) + b"\n"
+    kinds = np.frombuffer(b"\n" + data.translate(BYTE_KINDS), np.uint8)
+    inside = kinds == 0
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
-    breaks = np.cumsum(kinds == BREAK)
+    breaks_before = np.searchsorted(np.flatnonzero(kinds[1:] == 2), starts)
     joined = np.zeros(len(starts), bool)
-    if len(starts):
-        joined[:-1] = breaks[starts[1:]] == breaks[starts[:-1]]
-    # Words as an Arrow column: drop everything between them, keep the offsets.
+    joined[:-1] = breaks_before[1:] == breaks_before[:-1]
+    # Words as an Arrow column: their bytes without those between, and offsets.
     offsets = np.zeros(len(starts) + 1, np.int64)
     np.cumsum(ends - starts, out=offsets[1:])
     column = pa.LargeStringArray.from_buffers(
-        len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside[1:]].tobytes()))
+        len(starts), pa.py_buffer(offsets), pa.py_buffer(data.translate(LOWER_CASE, SPACES + BREAKS)))
     coded = column.dictionary_encode()
     text_ends = np.cumsum(lengths + 1)
     language = pc.fill_null(languages.cast(pa.string()), UNKNOWN_LANGUAGE).dictionary_encode()
     of_word = language.indices.to_numpy()[np.searchsorted(text_ends, starts, side="right")]
-    pairs, kind = np.unique(of_word.astype(np.int64) * max(len(coded.dictionary), 1)
-                            + coded.indices.to_numpy(), return_inverse=True)
-    names = coded.dictionary.take(pa.array(pairs % max(len(coded.dictionary), 1)))
-    spoken = language.dictionary.take(pa.array(pairs // max(len(coded.dictionary), 1)))
-    seeds = {tongue: xxhash.xxh3_64_intdigest(tongue) for tongue in language.dictionary.to_pylist()}
-    hashes = np.fromiter((xxhash.xxh3_64_intdigest(word, seeds[tongue]) for word, tongue in
-                          zip(names.cast(pa.large_binary()).to_pylist(), spoken.to_pylist())),
-                         np.uint64, len(names))
-    return Words(kind, joined, names, spoken, hashes)
+    pairs, kind = numbered(of_word.astype(np.int64) * max(len(coded.dictionary), 1)
+                           + coded.indices.to_numpy())
+    spoken, word = np.divmod(pairs, max(len(coded.dictionary), 1))
+    hashes = longer_hash(text_hashes(language.dictionary)[spoken], text_hashes(coded.dictionary)[word])
+    return Words(kind, joined, coded.dictionary.take(pa.array(word)),
+                 language.dictionary.take(pa.array(spoken)), hashes)
+
+
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    return hash_array(texts.to_numpy(zero_copy_only=False), categorize=False)
+
+
+def numbered(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, and for each code its place among them."""
+    coded = pa.array(codes).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.int64)
 
 
 def longer_hash(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -140,9 +144,10 @@ def phrase_counts(words: Words, size: int, table: np.ndarray | None,
         value = longer
     code = words.kind[at]
     for behind in range(1, size):
-        _, code = np.unique(code * len(words.names) + words.kind[at + behind], return_inverse=True)
-    _, first, n = np.unique(code, return_index=True, return_counts=True)
-    first = at[first]
+        _, code = numbered(code * len(words.names) + words.kind[at + behind])
+    n = np.bincount(code)
+    first = np.zeros(len(n), np.int64)
+    first[code] = at  # any place where the phrase occurs
     parts = [words.names.take(pa.array(words.kind[first + behind])) for behind in range(size)]
     phrase = parts[0] if size == 1 else pc.binary_join_element_wise(
         *parts, pa.scalar(" ", pa.large_string()))
