@@ -32,7 +32,7 @@ from velostat.functions.departure_time import calendar_fields, clock_time
 TRIP_RECORD_SCHEMA = T.StructType([
     T.StructField("idunplug_station", T.VariantType()),
     T.StructField("idplug_station", T.VariantType()),
-    T.StructField("unplug_hourTime", T.StructType([T.StructField("$date", T.VariantType())])),
+    T.StructField("unplug_hourTime", T.VariantType()),
     T.StructField("travel_time", T.VariantType()),
     T.StructField("ageRange", T.VariantType()),
     T.StructField("user_day_code", T.VariantType()),
@@ -40,7 +40,9 @@ TRIP_RECORD_SCHEMA = T.StructType([
 # Follows the record in the wrapped text, with the text's hash as its value, so
 # that no line can hold its own marker.
 END_MARKER = "__end"
-PARSED_SCHEMA = T.StructType([*TRIP_RECORD_SCHEMA, T.StructField(END_MARKER, T.LongType())])
+# Route points of trips that carry them; read only where they are asked for.
+TRACK = T.StructField("track", T.VariantType())
+DEPARTURE_DATE = "unplug_hourTime struct<`$date`: variant>"
 
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                 "mode": "PERMISSIVE"}
@@ -51,12 +53,14 @@ LINE_PADDING = " \t\r"
 _CODE_TYPES = r"^(STRING|BIGINT|DECIMAL\(\d+,0\))$"
 
 
-def parse_line(value: Column) -> Column:
-    """The line's text (without padding) parsed as ``[[record, ...]]``."""
+def parse_line(value: Column, *more: T.StructField) -> Column:
+    """The line's text (without padding) parsed as ``[[record, ...]]``, with
+    ``more`` fields than a trip needs if given."""
+    record = T.StructType([*TRIP_RECORD_SCHEMA, *more, T.StructField(END_MARKER, T.LongType())])
     text = F.btrim(value, F.lit(LINE_PADDING))
     return F.from_json(F.concat(F.lit("[["), text, F.lit(f',{{"{END_MARKER}":'), F.xxhash64(text).cast("string"),
                                  F.lit("}]]")),
-                       T.ArrayType(T.ArrayType(PARSED_SCHEMA)), JSON_OPTIONS)
+                       T.ArrayType(T.ArrayType(record)), JSON_OPTIONS)
 
 
 def json_integer(v: Column) -> Column:
@@ -70,13 +74,23 @@ def json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def record_fields(value: Column, parsed: Column) -> Column:
-    """Struct of the fields of a parsed line. ``parsed`` must be a column
-    reference, so that the JSON is not parsed again for every field."""
+def departure_date(text: Column, departure: Column) -> Column:
+    """The ``$date`` of ``unplug_hourTime``, null unless it is a JSON string.
+    A VARIANT can't hold an object that names ``$date`` twice and is null then,
+    as it is without the key; the text of those few lines is read again."""
+    repeated = F.from_json(text, DEPARTURE_DATE, JSON_OPTIONS)["unplug_hourTime"]["$date"]
+    return json_string(F.when(departure.isNull(), repeated)
+                       .otherwise(F.variant_get(departure, "$['$date']", "variant")))
+
+
+def record_fields(value: Column, parsed: Column, *more: str) -> Column:
+    """Struct of the fields of a parsed line, those named in ``more`` as they
+    are. ``parsed`` must be a column reference, so that the JSON is not parsed
+    again for every field."""
     text = F.btrim(value, F.lit(LINE_PADDING))
     inner = F.get(parsed, 0)
     rec = F.get(inner, 0)
-    date_text = json_string(rec["unplug_hourTime"]["$date"])
+    date_text = departure_date(text, rec["unplug_hourTime"])
     one_object = (text.startswith("{") & text.endswith("}") & parsed.isNotNull()
                   & (F.size(parsed) == 1) & (F.size(inner) == 2)
                   & F.get(inner, 1)[END_MARKER].eqNullSafe(F.xxhash64(text)))
@@ -91,6 +105,7 @@ def record_fields(value: Column, parsed: Column) -> Column:
         F.variant_get(rec["user_day_code"], "$", "string").alias("user_day_code"),
         date_text.alias("date_text"),
         clock_time(date_text).alias("clock"),
+        *(rec[name].alias(name) for name in more),
     )
 
 

@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from velostat.functions.trip_json import (LINE_PADDING, TRIP_LINE_COLUMNS, invalid_reason,
                                           parse_line, record_fields, trip_columns)
@@ -72,17 +73,19 @@ def select_period_lines(lines: DataFrame, period: StudyPeriod) -> DataFrame:
     return select_files(lines.select(*LINE_COLUMNS), period)
 
 
-def line_fields(lines: DataFrame, *keep: str) -> DataFrame:
-    """Parse each line once and expose its fields as columns.
+def line_fields(lines: DataFrame, *keep: str, more: tuple[StructField, ...] = ()) -> DataFrame:
+    """Parse each line once and expose its fields as columns, with ``more``
+    fields than a trip needs if given.
 
     Two generators in a row: the first evaluates ``from_json`` once per line,
     the second reads fields from its result. A generator is never inlined
     into later projections or filters, so the parse is not repeated.
     """
     parsed = lines.select(*keep, "value",
-                          F.inline(F.array(F.struct(parse_line(F.col("value")).alias("parsed")))))
+                          F.inline(F.array(F.struct(parse_line(F.col("value"), *more).alias("parsed")))))
     return parsed.select(*keep, "value",
-                         F.inline(F.array(record_fields(F.col("value"), F.col("parsed")))))
+                         F.inline(F.array(record_fields(F.col("value"), F.col("parsed"),
+                                                       *(field.name for field in more)))))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
