@@ -3,10 +3,11 @@
 import pytest
 
 from tests.oracle import assert_same_rows
-from velostat.queries import analytics, extra, ingest, maintenance, network, streams, studies
+from velostat.queries import (analytics, extra, ingest, maintenance, network, planning, streams,
+                              studies)
 from velostat.queries.streams import CURRENT_TRIPS_KEYS_SQL
 
-MODULES = [studies, analytics, streams, maintenance, ingest, extra, network]
+MODULES = [studies, analytics, streams, maintenance, ingest, extra, network, planning]
 SHARED = {"CANONICAL_TRIPS_SQL", "TRIPS_SQL", "VALID_MOVEMENTS_SQL"}
 CASES = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and name.isupper() and name not in SHARED

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from velostat.period import StudyPeriod
 from velostat.plans import ingest as I
 from velostat.plans.jobs import run_studies
-from velostat.queries.common import CANONICAL_TRIPS_SQL, DEFAULT_PERIOD, movements
+from velostat.plans.reconcile import computed_series, reconcile_reports
+from velostat.queries.common import (CANONICAL_TRIPS_SQL, DEFAULT_PERIOD, N_WEEKS, N_YEARS, movements,
+                                     study_trips, with_trips)
 from velostat.session import work_dir
 from velostat.sources.reports import report_series
 from velostat.sources.tables import read_table
@@ -46,6 +48,12 @@ def read_report_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_series(read_table(spark, data_dir, "report_lines"), pos=1)
 
 
+def reconcile_published_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published figures beside those of the trips of 2017-2018."""
+    computed = computed_series(study_trips(spark, data_dir), N_WEEKS, N_YEARS)
+    return reconcile_reports(read_table(spark, data_dir, "report_lines"), computed)
+
+
 def run_studies_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_studies(spark, movement_lines(spark, data_dir), DEFAULT_PERIOD,
                        work_dir(spark, "studies_tolerant"))
@@ -74,6 +82,22 @@ FROM (SELECT report, regexp_extract_all(value, '[^ \t\r\n]+') AS t FROM report_l
 WHERE len(t) > 0
 ORDER BY report, x"""
 
+# Published figures and the five studies, matched by report and number.
+RECONCILE_PUBLISHED_REPORTS_SQL = with_trips(f"""
+WITH p AS ({READ_REPORT_SERIES_SQL}),
+c AS (SELECT 'riders_by_weekday.txt' AS report, weekday AS x, count(DISTINCT user_day_code) / {N_WEEKS}.0 AS v
+      FROM trips GROUP BY weekday
+      UNION ALL SELECT 'riders_by_month.txt', month, count(DISTINCT user_day_code) / {N_YEARS}.0
+      FROM trips GROUP BY month
+      UNION ALL SELECT 'duration_by_weekday.txt', weekday, sum(travel_time) / count(*) FROM trips GROUP BY weekday
+      UNION ALL SELECT 'duration_by_age.txt', age_range, sum(travel_time) / count(*)
+      FROM trips WHERE age_range > 0 GROUP BY age_range
+      UNION ALL SELECT 'round_trips_by_station.txt', origin, count(*)
+      FROM trips WHERE origin = destination GROUP BY origin)
+SELECT coalesce(p.report, c.report), CAST(coalesce(p.x, c.x) AS DOUBLE), p.y, CAST(c.v AS DOUBLE),
+       CASE WHEN p.y != 0 THEN c.v / p.y END
+FROM p FULL JOIN c ON p.report = c.report AND p.x = c.x""")
+
 # Per file: all records, valid ones, ones missing a field, ones with an
 # unreadable departure time.
 MOVEMENTS_QUALITY_BY_FILE_SQL = f"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velostat.plans.history import update_trip_history
 from velostat.plans.maintenance import incremental_month_load as load_months
 from velostat.plans.maintenance import merge_trip_corrections
 from velostat.queries.common import DEFAULT_PERIOD, movements
@@ -27,3 +28,24 @@ def upsert_trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     merge_trip_corrections(spark, movements(spark, data_dir), table_dir)
     return merge_trip_corrections(spark, movements(spark, data_dir), table_dir)
 
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history of all trip records, then run again: the second run
+    finds the same deliveries and leaves the table as it is."""
+    table_dir = work_dir(spark, "trip_history")
+    update_trip_history(spark, movements(spark, data_dir), table_dir)
+    return update_trip_history(spark, movements(spark, data_dir), table_dir)
+
+
+# A version starts wherever the content differs from the delivery before.
+TRIP_VERSION_HISTORY_SQL = """
+WITH m AS (SELECT trip_id, ingested_at AT TIME ZONE 'UTC' AS ingested_at, idunplug_station AS a, idplug_station AS b, unplug_hourTime['$date'] AS c,
+                  travel_time AS d, ageRange AS e, user_day_code AS f FROM movements),
+one AS (SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY trip_id, ingested_at
+          ORDER BY a NULLS LAST, b NULLS LAST, c NULLS LAST, d NULLS LAST, e NULLS LAST, f NULLS LAST) = 1),
+changed AS (SELECT * FROM one WINDOW w AS (PARTITION BY trip_id ORDER BY ingested_at)
+            QUALIFY row_number() OVER w = 1 OR (a, b, c, d, e, f) IS DISTINCT FROM
+              (lag(a) OVER w, lag(b) OVER w, lag(c) OVER w, lag(d) OVER w, lag(e) OVER w, lag(f) OVER w))
+SELECT trip_id, row_number() OVER w AS version, a, b, c, d, e, f, ingested_at AS valid_from,
+       lead(ingested_at) OVER w AS valid_to
+FROM changed WINDOW w AS (PARTITION BY trip_id ORDER BY ingested_at)"""
