@@ -4,7 +4,7 @@ import os
 
 from tests.fixtures import write_golden_files
 from velostat.__main__ import main
-from velostat.plans.jobs import latest_run
+from velostat.plans.jobs import latest_studies
 
 
 def test_cli_runs_golden_files(spark, scratch, capsys):
@@ -16,4 +16,4 @@ def test_cli_runs_golden_files(spark, scratch, capsys):
                  "--output", out, "--strict"]) == 0
     printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert printed["round_trips_by_station"] == "3"
-    assert os.path.isdir(os.path.join(latest_run(spark, out), "departure_ranking.txt"))
+    assert os.path.isdir(os.path.join(latest_studies(spark, out), "departure_ranking.txt"))

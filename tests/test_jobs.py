@@ -10,7 +10,7 @@ from tests.fixtures import write_golden_files
 from velostat.period import StudyPeriod, full_years
 from velostat.plans import studies as S
 from velostat.plans.ingest import file_inventory, load_trips, quarantine_lines
-from velostat.plans.jobs import InvalidLineError, latest_run, run_studies
+from velostat.plans.jobs import InvalidLineError, latest_studies, run_studies
 from velostat.sources.lines import MissingMonthlyFile, read_monthly_files
 from velostat.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def test_tolerant_run_publishes_nine_reports(spark, lines, scratch):
     root = os.path.join(scratch, "run")
     got = {r.study: r.row_count for r in run_studies(spark, lines, full_years(), root).collect()}
     assert sorted(got) == sorted(S.STUDIES)
-    out = latest_run(spark, root)
+    out = latest_studies(spark, root)
     for name in S.STUDIES:
         assert spark.read.parquet(os.path.join(out, name)).count() == got[name]
         assert os.path.isdir(os.path.join(out, f"{name}.txt"))
@@ -36,7 +36,7 @@ def test_strict_run_fails_on_missing_file_without_reports(spark, lines, scratch)
     out = os.path.join(scratch, "strict")
     with pytest.raises(MissingMonthlyFile, match="201701_movements.json"):
         run_studies(spark, lines, full_years(), out, strict=True)
-    assert latest_run(spark, out) is None
+    assert latest_studies(spark, out) is None
     runs = os.listdir(out)
     assert not any(os.path.exists(os.path.join(out, r, n)) for r in runs for n in S.STUDIES)
 
@@ -85,7 +85,7 @@ def test_full_run_equals_studies_on_raw_trips(spark, lines, scratch):
     period = full_years()
     root = os.path.join(scratch, "cube_run")
     run_studies(spark, lines, period, root)
-    out = latest_run(spark, root)
+    out = latest_studies(spark, root)
     trips = trips_from_lines(select_period_lines(lines, period))
     for name in S.STUDIES:
         written = rows_of_spark(spark.read.parquet(os.path.join(out, name)))
@@ -114,9 +114,9 @@ def test_published_trips_give_the_same_studies(spark, sf001, scratch):
 def test_a_second_run_supersedes_the_first(spark, lines, scratch):
     root = os.path.join(scratch, "twice")
     run_studies(spark, lines, StudyPeriod((2017,), (4,)), root)
-    first = latest_run(spark, root)
+    first = latest_studies(spark, root)
     run_studies(spark, lines, full_years(), root)
-    second = latest_run(spark, root)
+    second = latest_studies(spark, root)
     assert second != first and os.path.isdir(first)
     assert spark.read.parquet(os.path.join(second, "station_flow")).count() > \
         spark.read.parquet(os.path.join(first, "station_flow")).count()

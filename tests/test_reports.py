@@ -1,12 +1,18 @@
 """Text reports and reading them back as series."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import PySparkException
 
+from tests.brute import clock
 from tests.fixtures import write_golden_files
 from velostat.period import StudyPeriod
 from velostat.plans import studies as S
+from velostat.plans.jobs import publish_text_report, read_text_report
+from velostat.queries import operators
 from velostat.queries.extra import departure_ranking_report_lines, round_trips_report_lines
+from velostat.sinks.reports import publish_lines, read_lines
 from velostat.sources.lines import read_monthly_files, trips_from_lines
 from velostat.sources.reports import read_report_files, report_series
 
@@ -51,3 +57,39 @@ def test_series_fails_on_non_numeric_token(spark):
     df = spark.createDataFrame([("r", "Weekday x ----> 3")], "report string, value string")
     with pytest.raises(PySparkException, match="not a number"):
         report_series(df, 1).collect()
+
+
+def test_second_report_replaces_the_first(spark, golden, tmp_path):
+    """Also within the same second."""
+    folder = str(tmp_path / "reports")
+    assert read_lines(spark, folder) is None
+    for least in (2, 1):
+        study = S.round_trips_by_station(golden).where(f"round_trips >= {least}")
+        assert publish_lines(round_trips_report_lines(study), folder).count() == 4 - least
+    assert read_lines(spark, folder).count() == 3
+    folder = str(tmp_path / "studies")
+    study = S.mean_duration_by_weekday(golden)
+    for days in (study, study.where("weekday = 1")):
+        publish_text_report(days, "mean_duration_by_weekday", folder)
+    assert [row.value for row in read_text_report(spark, folder).collect()] == [
+        "Weekday 1 ----> mean duration: 1200.0"]
+
+
+def test_report_building_blocks(spark, sf001):
+    """Valid records, tokens and report lines against plain Python."""
+    records = spark.read.parquet(f"{sf001}/movements.parquet").collect()
+    fields = ["idunplug_station", "idplug_station", "travel_time", "ageRange", "user_day_code"]
+    valid = [r for r in records if all(r[f] is not None for f in fields)
+             and r.unplug_hourTime and clock(r.unplug_hourTime["$date"])]
+    found = operators.filter_valid_records(spark, sf001)
+    assert found.columns == records[0].__fields__
+    assert Counter(map(str, found.collect())) == Counter(map(str, valid))
+    lines = spark.read.parquet(f"{sf001}/report_lines.parquet").collect()
+    assert sorted(operators.filter_blank_lines(spark, sf001).collect()) == sorted(
+        line for line in lines if line.value.strip(" \t\r\n"))
+    days = {}
+    for r in valid:
+        days.setdefault(clock(r.unplug_hourTime["$date"]).weekday(), []).append(r.travel_time)
+    printed = {row.weekday: row.value for row in operators.format_report_line(spark, sf001).collect()}
+    assert printed == {day: f"Weekday {day} ----> mean duration: {sum(times) / len(times)}"
+                       for day, times in days.items()}

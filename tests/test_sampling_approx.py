@@ -2,8 +2,10 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import sf_dir
 from velostat.operators.sampling import stratified_sample
 from velostat.plans import approx as Ap
 from velostat.plans import studies as S
@@ -32,6 +34,17 @@ def test_approx_distinct_within_five_percent(spark, sf001):
         assert abs(approx[k] - exact[k]) <= 0.05 * exact[k]
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_approx_riders_of_every_station_and_month(spark, sf):
+    trips = study_trips(spark, sf_dir(sf))
+    exact = {tuple(r[:3]): r.n for r in trips.groupBy("origin", "year", "month").agg(
+        F.count_distinct("user_day_code").alias("n")).collect()}
+    approx = {tuple(r[:3]): r.riders_estimate
+              for r in Ap.approx_unique_riders_by_station_month(trips).collect()}
+    assert exact.keys() == approx.keys()
+    assert all(abs(approx[group] - n) <= 0.05 * n for group, n in exact.items())
+
+
 def test_approx_quantiles_within_rank_bounds(spark, sf001):
     trips = study_trips(spark, sf001)
     values = {}

@@ -49,7 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = create_session("velostat-studies")
     lines = read_monthly_files(spark, args.input, period,
                                on_missing="error" if args.strict else "skip")
-    for row in run_studies(spark, lines, period, args.output, strict=args.strict).collect():
+    # A strict read has found every requested file, the empty ones included.
+    arrived = period.distinct_loaded_files() if args.strict else ()
+    for row in run_studies(spark, lines, period, args.output, args.strict, arrived).collect():
         print(f"{row.study}\t{row.row_count}")
     return 0
 

@@ -1,6 +1,6 @@
 """Approximate analyses for dashboards over very large periods.
 
-Distinct counts use HyperLogLog++ sketches and quantiles Greenwald-Khanna
+Distinct counts use HyperLogLog sketches and quantiles Greenwald-Khanna
 summaries; both are fixed-size per group and merge across tasks, so memory
 does not grow with the number of trips.
 """
@@ -18,6 +18,8 @@ from velostat.session import materialize
 # Relative standard deviation of the distinct-count sketches: well inside a
 # 5% error bound.
 DISTINCT_RSD = 0.01
+# Size of the sketches that are exact for few values, as a power of two.
+SKETCH_BITS = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1_000
 
@@ -30,8 +32,10 @@ def approx_unique_riders_by_weekday(trips: DataFrame, n_weeks: int) -> DataFrame
 
 
 def approx_unique_riders_by_station_month(trips: DataFrame) -> DataFrame:
+    """Most groups are small, where these sketches count exactly, as they keep
+    the codes themselves until there are too many."""
     return (trips.groupBy(F.col("origin").alias("station"), "year", "month")
-            .agg(F.approx_count_distinct("user_day_code", DISTINCT_RSD).cast("double")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_day_code", SKETCH_BITS)).cast("double")
                  .alias("riders_estimate"))
             .orderBy("station", "year", "month"))
 

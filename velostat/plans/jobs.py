@@ -16,8 +16,7 @@ as a Parquet table in report order and as a text report.
 from __future__ import annotations
 
 import os
-import time
-import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +24,8 @@ from pyspark.sql import functions as F
 
 from velostat.period import StudyPeriod
 from velostat.plans import studies as S
-from velostat.sinks.reports import grouped_report, text, write_blocks
+from velostat.sinks.reports import TEXT, grouped_report, text, write_blocks
+from velostat.sinks.runs import latest_run, new_run
 from velostat.sinks.tables import write_table
 from velostat.sources.lines import MissingMonthlyFile, decode_lines, select_period_lines
 from velostat.functions.trip_json import TRIP_LINE_COLUMNS
@@ -87,6 +87,22 @@ def write_text_report(result: DataFrame, name: str, path: str) -> None:
         write_blocks(blocks, group, path)
 
 
+def publish_text_report(result: DataFrame, name: str, report_dir: str) -> DataFrame:
+    """Publish a study as the current text report of ``report_dir`` and return
+    its lines as written. The study is computed once."""
+    run = new_run(report_dir)
+    write_text_report(write_table(result, os.path.join(run, name)), name, os.path.join(run, TEXT))
+    return read_text_report(result.sparkSession, report_dir)
+
+
+def read_text_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """The current report of ``report_dir``: the one published last."""
+    run = latest_run(spark, report_dir, TEXT)
+    if run is None:
+        raise FileNotFoundError(f"no complete report in {report_dir}")
+    return spark.read.text(os.path.join(run, TEXT))
+
+
 def stage_lines(lines: DataFrame, period: StudyPeriod, path: str) -> DataFrame:
     """Decode the period's lines once into a staging table: every line with
     its ``reason`` (null when valid) and trip columns."""
@@ -95,62 +111,50 @@ def stage_lines(lines: DataFrame, period: StudyPeriod, path: str) -> DataFrame:
     return write_table(decoded, path)
 
 
-def check_strict(staged: DataFrame, period: StudyPeriod) -> None:
+def check_strict(staged: DataFrame, period: StudyPeriod, arrived: Collection[str] = ()) -> None:
     """Raise for the first absent requested file or file with a bad line.
 
-    Reads one small per-file summary of the staging table.
+    Reads one small per-file summary of the staging table. A file without
+    lines is in no table; it counts as arrived if ``arrived`` names it.
     """
     summary = {r["source_file"]: r["bad"] for r in
                staged.groupBy("source_file")
                .agg(F.count_if(F.col("reason").isNotNull()).alias("bad")).collect()}
     for name in period.distinct_loaded_files():
-        if name not in summary:
+        if name not in summary and name not in arrived:
             raise MissingMonthlyFile(f"monthly file not found: {name}")
     for name in period.distinct_loaded_files():
-        if summary[name]:
+        if summary.get(name):
             first = (staged.where((F.col("source_file") == name) & F.col("reason").isNotNull())
                      .select("line_no", "reason").first())
             raise InvalidLineError(
                 f"{name}: line {first['line_no']} does not decode ({first['reason']})")
 
 
-RUN_PREFIX = "run-"
 SUMMARY = "summary"
 
 
-def latest_run(spark: SparkSession, out_dir: str) -> str | None:
-    """Folder of the newest completed run under ``out_dir`` (one whose
-    summary was written), or None. Each run supersedes the earlier ones."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(out_dir)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    runs = sorted((st.getPath().getName() for st in fs.listStatus(root)
-                   if st.isDirectory() and st.getPath().getName().startswith(RUN_PREFIX)),
-                  reverse=True)
-    for name in runs:
-        done = jvm.org.apache.hadoop.fs.Path(os.path.join(out_dir, name, SUMMARY, "_SUCCESS"))
-        if fs.exists(done):
-            return os.path.join(out_dir, name)
-    return None
+def latest_studies(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the current report set under ``out_dir``, or None."""
+    return latest_run(spark, out_dir, SUMMARY)
 
 
 def run_studies(spark: SparkSession, lines: DataFrame, period: StudyPeriod, out_dir: str,
-                strict: bool = False) -> DataFrame:
+                strict: bool = False, arrived: Collection[str] = ()) -> DataFrame:
     """Run the nine studies over ``lines`` for ``period`` and publish them.
+    A strict run takes the files of ``lines`` and those in ``arrived``, which
+    may be empty, as delivered.
 
     Each run writes into a new folder ``out_dir/run-<time>-<id>``
     (``<study>`` Parquet, ``<study>.txt`` text, then ``summary``); the newest
-    run with a summary is the current report set (:func:`latest_run`), so a
+    run with a summary is the current report set (:func:`latest_studies`), so a
     run replaces the earlier reports without deleting them, and a run that
     fails publishes nothing. Returns ``study, row_count``.
     """
-    out_dir = os.path.join(out_dir, f"{RUN_PREFIX}{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}"
-                                    f"-{uuid.uuid4().hex[:8]}")
+    out_dir = new_run(out_dir)
     staged = stage_lines(lines, period, os.path.join(out_dir, "_staged_lines"))
     if strict:
-        check_strict(staged, period)
+        check_strict(staged, period, arrived)
     trips = staged.where(F.col("reason").isNull()).select(*TRIP_LINE_COLUMNS)
     # Two passes over the decoded trips feed all nine studies: a trip cube
     # for the station and duration studies and the distinct rider-days for

@@ -166,5 +166,8 @@ def nightly_transfer_plan(trips: DataFrame, stations: DataFrame) -> DataFrame:
         routes = join_small(routes, known.withColumnRenamed("station", end), end, "left_semi")
     net = endpoint_counts(routes, "trip_date").select(
         "trip_date", "station", (F.col("arrivals") - F.col("departures")).alias("net")).where("net != 0")
-    return (join_small(net, located, "station").groupBy("trip_date")
+    # Little data but much work a day: as many tasks as a shuffle has, which
+    # adaptive execution would merge into one.
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (join_small(net, located, "station").repartition(tasks, "trip_date").groupBy("trip_date")
             .applyInPandas(plan_day, TRANSFER_SCHEMA))

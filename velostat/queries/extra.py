@@ -11,7 +11,7 @@ from velostat.plans import studies as S
 from velostat.queries.common import DEFAULT_PERIOD, N_WEEKS, movements, study_trips, with_trips
 from velostat.session import work_dir
 from velostat.sources.movements import canonical_trips, select_files
-from velostat.sinks.reports import flat_report, grouped_report, number_blocks, text, write_lines
+from velostat.sinks.reports import flat_report, grouped_report, number_blocks, publish_lines, text
 
 SAMPLE_RATE = 0.01
 SAMPLE_SEED = 20170401
@@ -52,10 +52,8 @@ def round_trips_report_lines(result: DataFrame) -> DataFrame:
 def round_trips_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the round-trip study as a flat text report and return its
     lines."""
-    lines = round_trips_report_lines(S.round_trips_by_station(study_trips(spark, data_dir)))
-    path = work_dir(spark, "round_trips_report")
-    write_lines(lines, path)
-    return lines
+    return publish_lines(round_trips_report_lines(S.round_trips_by_station(study_trips(spark, data_dir))),
+                         work_dir(spark, "round_trips_report", fresh=False))
 
 
 def departure_ranking_report_lines(result: DataFrame) -> DataFrame:
@@ -71,9 +69,9 @@ def departure_ranking_report_lines(result: DataFrame) -> DataFrame:
 def departure_ranking_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the departure ranking as a grouped text report and return its
     lines."""
-    lines = departure_ranking_report_lines(S.departure_ranking(study_trips(spark, data_dir), N_WEEKS))
-    write_lines(lines, work_dir(spark, "departure_ranking_report"))
-    return lines
+    return publish_lines(
+        departure_ranking_report_lines(S.departure_ranking(study_trips(spark, data_dir), N_WEEKS)),
+        work_dir(spark, "departure_ranking_report", fresh=False))
 
 
 # The round-trip study as numbered report lines.

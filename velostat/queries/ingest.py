@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velostat.period import StudyPeriod
 from velostat.plans import ingest as I
+from velostat.plans.clean_files import clean_folder, write_clean_files
 from velostat.plans.jobs import run_studies
 from velostat.plans.reconcile import computed_series, reconcile_reports
 from velostat.queries.common import (CANONICAL_TRIPS_SQL, DEFAULT_PERIOD, N_WEEKS, N_YEARS, movements,
                                      study_trips, with_trips)
 from velostat.session import work_dir
+from velostat.sources.lines import read_trips_strict
 from velostat.sources.reports import report_series
 from velostat.sources.tables import read_table
 
@@ -31,6 +33,20 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
                               work_dir(spark, "quarantine"))
 
 
+def clean_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly files of 2017-2018 without bad lines, repeats and misfiled
+    trips."""
+    return write_clean_files(spark, movement_lines(spark, data_dir), DEFAULT_PERIOD,
+                             work_dir(spark, "clean_files", fresh=False))
+
+
+def read_clean_trips_strictly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the monthly files, then read their trips under the strict rule."""
+    folder = work_dir(spark, "clean_files")
+    write_clean_files(spark, movement_lines(spark, data_dir), DEFAULT_PERIOD, folder)
+    return read_trips_strict(spark, clean_folder(spark, folder), DEFAULT_PERIOD)
+
+
 def monthly_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.file_inventory(spark, movement_lines(spark, data_dir), DEFAULT_PERIOD)
 

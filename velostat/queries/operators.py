@@ -16,11 +16,10 @@ from velostat.operators.aggregates import (count_by_key, distinct_count_by_key,
 from velostat.operators.nesting import nest_by_key as nest
 from velostat.operators.ranking import rank_within_group as rank
 from velostat.plans import studies as S
-from velostat.plans.jobs import write_text_report
+from velostat.plans.jobs import publish_text_report
 from velostat.queries.common import DEFAULT_PERIOD, N_WEEKS, movements, study_trips, with_trips
 from velostat.queries.ingest import movement_lines
 from velostat.session import work_dir
-from velostat.sinks.tables import write_table
 from velostat.sources.lines import line_fields, select_period_lines, trips_from_lines
 from velostat.sources.movements import departure_text, missing_field, with_clock
 from velostat.sources.reports import checked_numbers, tokens
@@ -161,22 +160,17 @@ def cast_report_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_flat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the mean-duration-by-weekday study as a flat text report and
-    return the written lines."""
-    path = work_dir(spark, "flat_report")
-    table = write_table(S.mean_duration_by_weekday(study_trips(spark, data_dir)), path + ".parquet")
-    write_text_report(table, "mean_duration_by_weekday", path)
-    return spark.read.text(path)
+    """Publish the mean-duration-by-weekday study as a flat text report in
+    place of the previous one; its lines as written."""
+    return publish_text_report(S.mean_duration_by_weekday(study_trips(spark, data_dir)),
+                               "mean_duration_by_weekday", work_dir(spark, "flat_report", fresh=False))
 
 
 def write_grouped_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the departure ranking as a grouped text report (one record per
-    weekday block) and return the written records."""
-    path = work_dir(spark, "grouped_report")
-    table = write_table(S.departure_ranking(study_trips(spark, data_dir), N_WEEKS),
-                        path + ".parquet")
-    write_text_report(table, "departure_ranking", path)
-    return spark.read.text(path)
+    """Publish the departure ranking as a grouped text report (one record per
+    weekday block) in place of the previous one; its records as written."""
+    return publish_text_report(S.departure_ranking(study_trips(spark, data_dir), N_WEEKS),
+                               "departure_ranking", work_dir(spark, "grouped_report", fresh=False))
 
 
 COUNT_BY_WEEKDAY_ORIGIN_SQL = with_trips(

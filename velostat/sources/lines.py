@@ -14,13 +14,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from velostat.functions.trip_json import (LINE_PADDING, TRIP_LINE_COLUMNS, invalid_reason,
                                           parse_line, record_fields, trip_columns)
+from velostat.operators.joins import join_small
 from velostat.period import StudyPeriod
+from velostat.session import materialize
 from velostat.sources.movements import select_files
 
 LINE_COLUMNS = ["source_file", "line_no", "value"]
@@ -40,34 +42,73 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def read_monthly_files(spark: SparkSession, datadir: str, period: StudyPeriod,
-                       on_missing: str = "skip") -> DataFrame:
-    """Scan the period's monthly text files in ``datadir``.
-
-    A monthly input is ``{datadir}/{year}{month:02}_movements.json``, either
-    one file or a folder of part files (as Spark writes it). With
+def monthly_paths(spark: SparkSession, datadir: str, period: StudyPeriod,
+                  on_missing: str = "skip") -> list[str]:
+    """The period's monthly inputs in ``datadir``: each a file or folder of
+    parts ``{year}{month:02}_movements.json``, or the folder
+    ``source_file={that name}`` of a table written by month. With
     ``on_missing="error"`` an absent month raises :class:`MissingMonthlyFile`
-    naming it; with ``"skip"`` the run carries on without it. A month listed
-    twice is read twice. Existence is checked on the driver per requested
-    month (a metadata call each); the lines are read by one distributed scan.
-    """
+    naming it; with ``"skip"`` it is left out."""
     if on_missing not in ("skip", "error"):
         raise ValueError("on_missing must be 'skip' or 'error'")
     present = []
     for name in period.distinct_loaded_files():
-        if _path_exists(spark, os.path.join(datadir, name)):
-            present.append(name)
+        paths = [os.path.join(datadir, name), os.path.join(datadir, f"source_file={name}")]
+        found = next((path for path in paths if _path_exists(spark, path)), None)
+        if found:
+            present.append(found)
         elif on_missing == "error":
             raise MissingMonthlyFile(f"monthly file not found: {name}")
+    return present
+
+
+def source_file_of(path: Column) -> Column:
+    return F.regexp_extract(path, MONTHLY_NAME, 1)
+
+
+def read_monthly_files(spark: SparkSession, datadir: str, period: StudyPeriod,
+                       on_missing: str = "skip") -> DataFrame:
+    """Scan the period's monthly text files in ``datadir`` (see
+    :func:`monthly_paths`). A month listed twice is read twice. Existence is
+    checked on the driver per requested month (a metadata call each); the
+    lines are read by one distributed scan.
+    """
+    present = monthly_paths(spark, datadir, period, on_missing)
     if not present:
         return spark.createDataFrame([], "source_file string, line_no bigint, value string")
-    scan = (spark.read.text([os.path.join(datadir, n) for n in present])
-            .select(F.regexp_extract(F.col("_metadata.file_path"), MONTHLY_NAME, 1)
-                    .alias("source_file"),
+    scan = (spark.read.text(present)
+            .select(source_file_of(F.col("_metadata.file_path")).alias("source_file"),
                     F.lit(None).cast("bigint").alias("line_no"), F.col("value")))
     return select_files(scan, period)
 
 
+def read_trips_strict(spark: SparkSession, datadir: str, period: StudyPeriod) -> DataFrame:
+    """Typed trips of the period's monthly files, all or none: an absent month
+    or any line that is no valid trip, blank ones included, aborts the read,
+    whatever is then done with the trips. An empty file gives no rows.
+
+    Lines are numbered from 1 within their file. The scan is written down
+    with each line's place in its block of a part file; the blocks are few, so
+    their offsets are found apart and joined back.
+    """
+    present = monthly_paths(spark, datadir, period, on_missing="error")
+    scan = spark.read.text(present).select(
+        source_file_of(F.col("_metadata.file_path")).alias("source_file"),
+        F.lit(None).cast("bigint").alias("line_no"), "value",
+        F.col("_metadata.file_path").alias("part"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("scan_id"))
+    trips = materialize(trips_from_lines_strict(scan, "part", "block", "scan_id"))
+    blocks = trips.groupBy("source_file", "part", "block").agg(
+        F.min("scan_id").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = (Window.partitionBy("source_file").orderBy("part", "block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("part", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+                                              - F.col("first") + 1).alias("offset"))
+    numbered = join_small(trips, offsets, ["part", "block"]).withColumn(
+        "line_no", F.col("scan_id") + F.col("offset"))
+    return select_files(numbered, period).select("source_file", "line_no", *TRIP_LINE_COLUMNS)
+
+
 def select_period_lines(lines: DataFrame, period: StudyPeriod) -> DataFrame:
     """Lines of the period's loaded files, from a table of lines."""
     return select_files(lines.select(*LINE_COLUMNS), period)
@@ -104,14 +145,14 @@ def trips_from_lines(lines: DataFrame) -> DataFrame:
             .select("source_file", "line_no", *TRIP_LINE_COLUMNS))
 
 
-def trips_from_lines_strict(lines: DataFrame) -> DataFrame:
-    """Typed trip rows; the first invalid line aborts the job with an error
+def trips_from_lines_strict(lines: DataFrame, *keep: str) -> DataFrame:
+    """Typed trip rows with the ``keep`` columns of their lines; the first invalid line aborts the job with an error
     naming its file and line.
 
     The check is the element of a third generator, so it runs for every
     line even under a bare ``count()`` or when later filters drop the row.
     """
-    fields = line_fields(lines, "source_file", "line_no")
+    fields = line_fields(lines, "source_file", "line_no", *keep)
     trip = F.struct(*[F.col(c) for c in ("origin", "destination", "travel_time", "age_range",
                                          "user_day_code", "clock")])
     failure = F.raise_error(F.concat(
@@ -119,8 +160,8 @@ def trips_from_lines_strict(lines: DataFrame) -> DataFrame:
         F.lit(" at line "), F.coalesce(F.col("line_no").cast("string"), F.lit("?")),
         F.lit(": "), invalid_reason()))
     checked = F.when(invalid_reason().isNull(), trip).otherwise(failure)
-    return (fields.select("source_file", "line_no", F.inline(F.array(checked)))
-            .select("source_file", "line_no", *trip_columns()))
+    return (fields.select("source_file", "line_no", *keep, F.inline(F.array(checked)))
+            .select("source_file", "line_no", *trip_columns(), *keep))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
