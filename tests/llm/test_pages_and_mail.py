@@ -1,6 +1,10 @@
 """Main text of pages and conversations from quotations, on made-up input."""
 
-from velostat.llm.main_text import extract_main_text
+import random
+
+from pyspark.ml.linalg import Vectors
+
+from velostat.llm.main_text import extract_main_text, is_main, train_block_classifier, tree_rule
 from velostat.llm.quotations import link_quotations
 
 # Made-up page: an article among page furniture.
@@ -23,6 +27,30 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_ordinary_markup_keeps_its_article(spark):
+    """Made-up pages: a head without an end, and names that only mention page
+    furniture."""
+    words = "many words " * 20
+    pages = [f"<html><head><title>no</title><meta a=b><body><article><p>{words}</article>",
+             f"<head><title>no</title><p>{words}",
+             f"<body><div class='content no-sidebar'><article class='post comments-open'><p>{words}</article></div>",
+             f"<main class=has-sidebar><p>{words}</p><div class='site-sidebar'>{words}</div></main>",
+             f"<main><p>{words}</p><div id=comments>{words}</div></main>"]
+    table = spark.createDataFrame([(n, "u", html) for n, html in enumerate(pages)],
+                                  "page_id long, url string, html string")
+    assert [row.text for row in extract_main_text(table).orderBy("page_id").collect()] == [words.strip()] * 5
+
+
+def test_tree_rule_equals_the_fitted_tree(spark):
+    model = train_block_classifier(spark)
+    rule = tree_rule(model)
+    draw = random.Random(2)
+    for _ in range(500):
+        row = [value for _ in range(3) for value in (float(draw.randint(0, 90)), draw.randint(0, 10) / 10)]
+        row += [float(draw.randint(0, 1)), float(draw.randint(0, 1))]
+        assert is_main(row, rule) == (model.predict(Vectors.dense(row)) == 1)
+
+
 def test_quotations_link_replies(spark):
     # Made-up mails; 1 and 5 open two conversations with the same words.
     mails = [(1, "ann", "Hello all"), (2, "bob", "Hi Ann\nOn Monday Ann wrote:\n> hello  ALL"),

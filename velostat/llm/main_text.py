@@ -13,13 +13,14 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from velostat.llm.batches import text_slices
+from velostat.llm.batches import text_slices, texts_of
 
 SKIPPED = {"head", "script", "style", "noscript", "template", "svg", "iframe", "object", "select",
            "textarea", "button", "canvas", "audio", "video"}
@@ -41,6 +42,11 @@ FURNITURE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "adsense",
                    "replies", "respond", "share", "sharing", "sidebar", "social", "sponsor",
                    "sponsored", "subscribe", "toolbar", "widget"}
 
+# A name with one of these only tells that there is furniture, or its state.
+MENTIONS = {"no", "has", "with", "without", "is", "open", "opened", "closed", "enabled", "disabled", "on", "off"}
+# What a head may hold; anything else begins the body, tags for it or not.
+HEAD_TAGS = {"title", "meta", "link", "script", "style", "base", "noscript", "template"}
+
 # (words, link density) of a block, the one before and the one after; in page
 # furniture; in marked content; whether it is main text. Labelled by hand.
 LABELLED_BLOCKS = [
@@ -87,6 +93,13 @@ class Block:
     content: bool
 
 
+def names_furniture(name: str) -> bool:
+    """Whether a class or id names its element as page furniture, as
+    ``site-footer`` does, but not ``no-sidebar`` or ``comments-open``."""
+    parts = set(re.split(r"[\W_]+", name))
+    return bool(parts & FURNITURE_NAMES) and not parts & MENTIONS
+
+
 class BlockParser(HTMLParser):
     """Collects the text blocks of one page. Character references are decoded;
     white space inside a block becomes one space."""
@@ -100,6 +113,9 @@ class BlockParser(HTMLParser):
         self._in_link = False
 
     def handle_starttag(self, tag, attrs):
+        if self._open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self._end_block()
+            self._open.pop()
         if tag in INLINE:
             self._in_link = self._in_link or tag == "a"
             return
@@ -111,11 +127,10 @@ class BlockParser(HTMLParser):
                 self._open.pop()
         _, skipped, furniture, content = self._open[-1]
         attributes = dict(attrs)
-        names = set(re.split(r"[\W_]+", " ".join(attributes.get(name) or "" for name in
-                                                 ("class", "id")).lower()))
+        names = " ".join(attributes.get(name) or "" for name in ("class", "id")).lower().split()
         hidden = ("hidden" in attributes or attributes.get("aria-hidden") == "true"
                   or re.search(r"display:\s*none", attributes.get("style") or "") is not None)
-        marked = (bool(names & FURNITURE_NAMES) or attributes.get("role") in FURNITURE_ROLES
+        marked = (any(map(names_furniture, names)) or attributes.get("role") in FURNITURE_ROLES
                   or tag in FURNITURE and not (tag == "header" and content))
         self._open.append((tag, skipped or tag in SKIPPED or hidden,
                            furniture or marked and tag not in ("body", "html"),
@@ -175,38 +190,53 @@ def train_block_classifier(spark: SparkSession) -> DecisionTreeClassificationMod
         table.select(array_to_vector("features").alias("features"), "label"))
 
 
+class Split(NamedTuple):
+    feature: int
+    threshold: float
+    below: Split | bool
+    above: Split | bool
+
+
+def tree_rule(model: DecisionTreeClassificationModel) -> Split | bool:
+    """The fitted tree as plain values, for use where pages are parsed."""
+    def rule(node):
+        if node.subtreeDepth() == 0:
+            return node.prediction() == 1
+        split = node.split()
+        return Split(split.featureIndex(), split.threshold(), rule(node.leftChild()), rule(node.rightChild()))
+
+    return rule(model._java_obj.rootNode())
+
+
+def is_main(features: list[float], rule: Split | bool) -> bool:
+    while isinstance(rule, Split):
+        rule = rule.below if features[rule.feature] <= rule.threshold else rule.above
+    return rule
+
+
 def extract_main_text(pages: DataFrame, model: DecisionTreeClassificationModel | None = None) -> DataFrame:
     """(page_id, url, text) with the main text of every row of ``pages``
     (page_id, url, html): its blocks in page order, joined by one space.
 
     A page that is null, empty or has no main text gives an empty text.
     Repeated rows stay repeated. An empty table gives an empty result; other
-    columns are ignored.
+    columns are ignored. Each page is parsed and judged in one step, without a
+    shuffle.
     """
-    model = model or train_block_classifier(pages.sparkSession)
-    page_kind = pages.schema["page_id"].dataType.simpleString()
+    rule = tree_rule(model or train_block_classifier(pages.sparkSession))
+
+    def main_text(html: str) -> str:
+        blocks = text_blocks(html)
+        return " ".join(block.text for block, features in zip(blocks, block_features(blocks))
+                        if is_main(features, rule))
 
-    def cut(batches):
+    def extract(batches):
         for batch in text_slices(batches, "html"):
-            found = [text_blocks(html or "") for html in batch.column("html").to_pylist()]
-            owners = pa.array([row for row, blocks in enumerate(found) for _ in blocks], pa.int64())
+            texts = [main_text(html) for html in texts_of(batch, "html")]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id").take(owners), batch.column("page").take(owners),
-                 pa.array([at for blocks in found for at in range(len(blocks))], pa.int32()),
-                 pa.array([block.text for blocks in found for block in blocks], pa.string()),
-                 pa.array([row for blocks in found for row in block_features(blocks)],
-                          pa.list_(pa.float64()))],
-                ["page_id", "page", "position", "text", "values"])
-
-    # A digest tells rows apart that share an id.
-    keyed = pages.select("page_id", "url", "html", F.xxhash64("url", "html").alias("page"))
-    blocks = keyed.select("page_id", "page", "html").mapInArrow(
-        cut, f"page_id {page_kind}, page long, position int, text string, values array<double>")
-    main = (model.transform(blocks.withColumn("features", array_to_vector("values")))
-            .filter("prediction = 1")
-            .groupBy(F.col("page_id").alias("id"), F.col("page").alias("digest"))
-            .agg(F.array_sort(F.collect_set(F.struct("position", "text"))).alias("blocks")))
-    return (keyed.drop("html")
-            .join(main, F.col("page_id").eqNullSafe(F.col("id")) & (F.col("page") == F.col("digest")), "left")
-            .select("page_id", "url",
-                    F.coalesce(F.array_join("blocks.text", " "), F.lit("")).alias("text")))
+                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                ["page_id", "url", "text"])
+
+    kinds = {name: pages.schema[name].dataType.simpleString() for name in ("page_id", "url")}
+    return pages.select("page_id", "url", "html").mapInArrow(
+        extract, f"page_id {kinds['page_id']}, url {kinds['url']}, text string")
