@@ -8,10 +8,11 @@ worst.
 
 **Counting.** Phrases are counted by length, shortest first. A phrase can only
 be frequent if both phrases one word shorter inside it are, so each pass over
-the texts leaves out those that hold a rare one. The tasks know the frequent
-phrases of the pass before by a bit table of fixed size: it may let rare
-phrases through, which the exact counts then remove, but never hides a
-frequent one.
+the texts leaves out those that hold a rare one. What is left is first counted
+by hash, which moves a few bytes a phrase; the next pass counts the phrases
+themselves whose hash was frequent. The tasks know frequent hashes by a bit
+table of fixed size: it may let rare phrases through, which the exact counts
+then remove, but never hides a frequent one.
 
 **Comparing.** The counts are kept in two orders. In prefix order (by first
 word, then second ...) a phrase stands among those that begin like it, so one
@@ -29,6 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +43,10 @@ from velostat.session import materialize
 
 UNKNOWN_LANGUAGE = "und"
 SLICE_BYTES = 2 << 20  # counting takes some thirty times this in memory
+HASH_BITS = 48  # six bytes a phrase to move; a shared hash only costs an exact count
 SCORE_SCALE = 2_000_000
-COUNT_SCHEMA = "lang string, phrase string, words int, bit long, n long"
+# A phrase with its language, or a hash, or a language alone for all its words.
+COUNT_SCHEMA = "lang string, phrase string, hash long, n long"
 
 # Bytes between words; the second kind also ends a piece.
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -125,58 +129,90 @@ def longer_hash(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def phrase_counts(words: Words, size: int, table: np.ndarray | None,
-                  table_bits: int) -> pa.RecordBatch:
-    """How often each phrase of ``size`` words occurs. With ``table``, only
-    phrases whose two inner phrases, one word shorter, have their bit set."""
-    shift = np.uint64(64 - table_bits)
-    at = np.arange(len(words.kind))  # where phrases start
-    value = words.hashes[words.kind]
-    for behind in range(1, size):
-        if behind == size - 1:
-            bit = value[at] >> shift
-            frequent = np.zeros(len(words.kind) + 1, bool)
-            frequent[at] = table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
-            at = at[frequent[at] & frequent[at + 1]]
-        at = at[words.joined[at + behind - 1]]
-        longer = np.zeros_like(value)
-        longer[at] = longer_hash(value[at], words.hashes[words.kind[at + behind]])
-        value = longer
+def lengthen(words: Words, at: np.ndarray, value: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """From the places ``at`` and hashes ``value`` of phrases of ``size`` words
+    to those of one word more. Hashes lie at the place of the first word."""
+    at = at[words.joined[at + size - 1]]
+    longer = np.zeros_like(value)
+    longer[at] = longer_hash(value[at], words.hashes[words.kind[at + size]])
+    return at, longer
+
+
+def short(hashes: np.ndarray) -> np.ndarray:
+    """The first ``HASH_BITS`` bits."""
+    return hashes >> np.uint64(64 - HASH_BITS)
+
+
+def count_rows(lang=None, phrase=None, value=None, n=()) -> pa.RecordBatch:
+    """Counts as rows; columns not given are null."""
+    n = pa.array(np.asarray(n, np.int64))
+    columns = [(lang, pa.string()), (phrase, pa.string()),
+               (None if value is None else pa.array(value.view(np.int64)), pa.int64())]
+    return pa.RecordBatch.from_arrays(
+        [pa.nulls(len(n), kind) if column is None else column.cast(kind) for column, kind in columns] + [n],
+        names=["lang", "phrase", "hash", "n"])
+
+
+def exact_counts(words: Words, at: np.ndarray, size: int) -> pa.RecordBatch:
+    """How often each phrase of ``size`` words that starts at ``at`` occurs."""
     code = words.kind[at]
     for behind in range(1, size):
         _, code = numbered(code * len(words.names) + words.kind[at + behind])
     n = np.bincount(code)
     first = np.zeros(len(n), np.int64)
     first[code] = at  # any place where the phrase occurs
+    first, n = first[n > 0], n[n > 0]
     parts = [words.names.take(pa.array(words.kind[first + behind])) for behind in range(size)]
     phrase = parts[0] if size == 1 else pc.binary_join_element_wise(
         *parts, pa.scalar(" ", pa.large_string()))
-    return pa.RecordBatch.from_arrays(
-        [words.languages.take(pa.array(words.kind[first])), phrase.cast(pa.string()),
-         pa.array(np.full(len(first), size, np.int32)),
-         pa.array((value[first] >> shift).astype(np.int64)), pa.array(n.astype(np.int64))],
-        names=["lang", "phrase", "words", "bit", "n"])
-
-
-def count_phrases(docs: DataFrame, size: int, table, table_bits: int) -> DataFrame:
-    """Exact number of occurrences of phrases of ``size`` words. ``table`` is
-    the broadcast bit table of the phrases one word shorter, or None."""
+    return count_rows(words.languages.take(pa.array(words.kind[first])), phrase, n=n)
+
+
+def count_slice(words: Words, size: int, longest: int, table: np.ndarray | None,
+                table_bits: int) -> Iterator[pa.RecordBatch]:
+    """One pass over some texts. ``table`` holds the frequent hashes of phrases
+    of ``size`` words: those phrases are counted exactly, and those of one more
+    word by hash. The first pass, of size 0, counts words by hash and all words
+    of each language."""
+    if not size:
+        n = np.bincount(words.kind, minlength=len(words.names))
+        yield count_rows(words.languages, n=n)
+        yield count_rows(value=short(words.hashes), n=n)
+        return
+    at, value = np.arange(len(words.kind)), words.hashes[words.kind]
+    for shorter in range(1, size):
+        at, value = lengthen(words, at, value, shorter)
+    bit = value[at] >> np.uint64(64 - table_bits)
+    frequent = np.zeros(len(words.kind) + 1, bool)
+    frequent[at] = table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
+    at = at[frequent[at]]
+    yield exact_counts(words, at, size)
+    if size < longest:
+        at, value = lengthen(words, at[frequent[at + 1]], value, size)
+        hashes, code = numbered(short(value[at]))
+        yield count_rows(value=hashes, n=np.bincount(code))
+
+
+def count_phrases(docs: DataFrame, size: int, table, rules: PhraseRules) -> DataFrame:
+    """The counts of one pass (see :func:`count_slice`), frequent ones only.
+    ``table`` is the broadcast bit table, or None for the first pass."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = None if table is None else np.frombuffer(table.value, np.uint8)
         for batch in text_slices(batches, limit=SLICE_BYTES):
-            yield phrase_counts(split_words(batch.column("text"), batch.column("lang")),
-                                size, bits, table_bits)
+            yield from count_slice(split_words(batch.column("text"), batch.column("lang")),
+                                   size, rules.max_words, bits, rules.table_bits)
 
-    return (docs.mapInArrow(count, COUNT_SCHEMA).groupBy("lang", "phrase", "words", "bit")
-            .agg(F.sum("n").alias("n")))
+    total = F.col("phrase").isNull() & F.col("hash").isNull()
+    return (docs.mapInArrow(count, COUNT_SCHEMA).groupBy("lang", "phrase", "hash")
+            .agg(F.sum("n").alias("n")).where(total | (F.col("n") >= rules.min_count)))
 
 
-def bit_table(phrases: DataFrame, table_bits: int) -> bytes:
-    """The bits of ``phrases`` as one table of ``2 ** table_bits`` bits, its
-    size whatever the number of phrases."""
+def bit_table(hashes: DataFrame, table_bits: int) -> bytes:
+    """The first bits of ``hashes`` as places in one table of
+    ``2 ** table_bits`` bits, its size whatever the number of hashes."""
     table = np.zeros(1 << table_bits >> 3, np.uint8)
-    place = F.col("bit") + 1  # the bitmap functions count from one
-    pages = (phrases.groupBy(F.bitmap_bucket_number(place).alias("page"))
+    place = F.shiftrightunsigned("hash", HASH_BITS - table_bits) + 1  # the bitmap functions count from one
+    pages = (hashes.groupBy(F.bitmap_bucket_number(place).alias("page"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
     for page, bits in pages.toLocalIterator():
         start = (page - 1) * len(bits)
@@ -188,18 +224,17 @@ def frequent_phrases(docs: DataFrame, rules: PhraseRules) -> tuple[DataFrame, Da
     """All phrases of up to ``max_words`` words that occur ``min_count`` times
     or more, and the number of words of each language."""
     docs = docs.select("text", "lang")
-    sc = docs.sparkSession.sparkContext
-    all_words = materialize(count_phrases(docs, 1, None, rules.table_bits))
-    totals = all_words.groupBy("lang").agg(F.sum("n").alias("total"))
-    found = all_words.where(F.col("n") >= rules.min_count)
-    phrases = found
-    for size in range(2, rules.max_words + 1):
-        table = sc.broadcast(bit_table(found, rules.table_bits))
-        found = materialize(count_phrases(docs, size, table, rules.table_bits)
-                            .where(F.col("n") >= rules.min_count))
+    counts = materialize(count_phrases(docs, 0, None, rules))
+    totals = counts.where("hash IS NULL").select("lang", F.col("n").alias("total"))
+    by_size = []
+    for size in range(1, rules.max_words + 1):
+        table = docs.sparkSession.sparkContext.broadcast(
+            bit_table(counts.where("hash IS NOT NULL"), rules.table_bits))
+        counts = materialize(count_phrases(docs, size, table, rules))
         table.unpersist()
-        phrases = phrases.unionByName(found)
-    return phrases.select("lang", "phrase", "words", "n"), totals
+        by_size.append(counts.where("phrase IS NOT NULL")
+                       .select("lang", "phrase", F.lit(size).alias("words"), "n"))
+    return reduce(DataFrame.unionByName, by_size), totals
 
 
 def neighbour_counts(phrases: DataFrame, max_words: int, from_end: bool) -> DataFrame:
