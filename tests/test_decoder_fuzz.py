@@ -31,12 +31,9 @@ valid_date = st.builds(
     st.sampled_from(["Z", "+0200", "+0100", "-05:30", "+02:00"]), st.booleans())
 
 
-# JSON text of a value of any type, also of a time that gives its date twice.
-any_value = st.one_of(
-    st.one_of(scalar, time_value, st.integers(0, 300), st.lists(scalar, max_size=2),
-              st.builds(lambda d: {"$date": d}, valid_date)).map(json.dumps),
-    st.builds(lambda a, b: f'{{"$date": {json.dumps(a)}, "$date": {json.dumps(b)}}}',
-              st.one_of(scalar, valid_date), st.one_of(scalar, valid_date)))
+# A value of any type.
+any_value = st.one_of(scalar, time_value, st.integers(0, 300), st.lists(scalar, max_size=2),
+                      st.builds(lambda d: {"$date": d}, valid_date))
 
 
 @st.composite
@@ -60,7 +57,10 @@ def lines(draw):
     text = json.dumps(obj, ensure_ascii=draw(st.booleans()))
     if change == 2:
         for _ in range(draw(st.integers(1, 2))):  # the last value counts, whatever it is
-            text = text[:-1] + f", {json.dumps(draw(st.sampled_from(KEYS)))}: {draw(any_value)}}}"
+            text = text[:-1] + f", {json.dumps(draw(st.sampled_from(KEYS)))}: {json.dumps(draw(any_value))}}}"
+    if change == 4:  # a time that gives its date twice
+        first = json.dumps(draw(st.one_of(scalar, valid_date)))
+        text = text.replace('"unplug_hourTime": {', f'"unplug_hourTime": {{"$date": {first}, ', 1)
     tail = draw(st.sampled_from([" x", "}", " {}", "]", ","])) if change == 3 else ""
     pad = draw(st.sampled_from(["", " ", "\t", " \r", "\r"]))
     return draw(st.sampled_from(["", " "])) + text + tail + pad

@@ -1,5 +1,7 @@
 """Physical-plan properties that matter at scale."""
 
+import re
+
 import pytest
 
 from velostat.plans import studies as S
@@ -23,7 +25,9 @@ def test_studies_stay_in_the_jvm_and_push_the_period_down(spark, sf0001, name):
 def test_lines_are_parsed_once(spark, sf0001):
     lines = read_table(spark, sf0001, "movement_lines")
     p = plan(trips_from_lines(lines).where("age_range > 0 AND origin = destination"))
-    assert p.count("from_json") == 1
+    assert p.count("from_json(ArrayType") == 1
+    # Only lines without a readable departure time are looked at again.
+    assert p.count("from_json") == 2 and re.search(r"CASE WHEN isnull\([^)]*unplug_hourTime\) THEN from_json", p)
 
 
 def test_station_flow_scans_once(spark, sf0001):

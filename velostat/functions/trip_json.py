@@ -16,8 +16,9 @@ Everything runs inside the JVM with ``from_json``:
   JSON makes the parse fail or leaves the end marker in another place;
 * the trip fields are read as VARIANT, which keeps each value's JSON type:
   the four numeric fields must be JSON integers within BIGINT range, and the
-  rider code a string or an integer. A VARIANT conversion never fails, so a
-  repeated key always ends with its last value, whatever its type.
+  rider code a string or an integer. A repeated key ends with its last value,
+  whatever its type, but for one case: an object that itself repeats a key fits
+  no VARIANT, and the value before it stays.
 """
 
 from __future__ import annotations
@@ -74,23 +75,24 @@ def json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
 
 
-def departure_date(text: Column, departure: Column) -> Column:
-    """The ``$date`` of ``unplug_hourTime``, null unless it is a JSON string.
-    A VARIANT can't hold an object that names ``$date`` twice and is null then,
-    as it is without the key; the text of those few lines is read again."""
-    repeated = F.from_json(text, DEPARTURE_DATE, JSON_OPTIONS)["unplug_hourTime"]["$date"]
-    return json_string(F.when(departure.isNull(), repeated)
-                       .otherwise(F.variant_get(departure, "$['$date']", "variant")))
+def departure_date(value: Column, parsed: Column) -> Column:
+    """The ``$date`` of a parsed line's ``unplug_hourTime`` as a VARIANT. One
+    that names ``$date`` twice fits no VARIANT and is null then, as it is
+    without the key; the text of those few lines is read again."""
+    departure = F.get(F.get(parsed, 0), 0)["unplug_hourTime"]
+    repeated = F.from_json(F.btrim(value, F.lit(LINE_PADDING)), DEPARTURE_DATE, JSON_OPTIONS)
+    return (F.when(departure.isNull(), repeated["unplug_hourTime"]["$date"])
+            .otherwise(F.variant_get(departure, "$['$date']", "variant")))
 
 
-def record_fields(value: Column, parsed: Column, *more: str) -> Column:
-    """Struct of the fields of a parsed line, those named in ``more`` as they
-    are. ``parsed`` must be a column reference, so that the JSON is not parsed
-    again for every field."""
+def record_fields(value: Column, parsed: Column, date: Column, *more: str) -> Column:
+    """Struct of the fields of a parsed line with its :func:`departure_date`,
+    those named in ``more`` as they are. ``parsed`` and ``date`` must be column
+    references, so that nothing is read again for every field."""
     text = F.btrim(value, F.lit(LINE_PADDING))
     inner = F.get(parsed, 0)
     rec = F.get(inner, 0)
-    date_text = departure_date(text, rec["unplug_hourTime"])
+    date_text = json_string(date)
     one_object = (text.startswith("{") & text.endswith("}") & parsed.isNotNull()
                   & (F.size(parsed) == 1) & (F.size(inner) == 2)
                   & F.get(inner, 1)[END_MARKER].eqNullSafe(F.xxhash64(text)))

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from velostat.functions.trip_json import (LINE_PADDING, TRIP_LINE_COLUMNS, invalid_reason,
-                                          parse_line, record_fields, trip_columns)
+from velostat.functions.trip_json import (LINE_PADDING, TRIP_LINE_COLUMNS, departure_date,
+                                          invalid_reason, parse_line, record_fields, trip_columns)
 from velostat.operators.joins import join_small
 from velostat.period import StudyPeriod
 from velostat.session import materialize
@@ -118,15 +118,17 @@ def line_fields(lines: DataFrame, *keep: str, more: tuple[StructField, ...] = ()
     """Parse each line once and expose its fields as columns, with ``more``
     fields than a trip needs if given.
 
-    Two generators in a row: the first evaluates ``from_json`` once per line,
-    the second reads fields from its result. A generator is never inlined
-    into later projections or filters, so the parse is not repeated.
+    Generators in a row: the first evaluates ``from_json`` once per line, the
+    others read the departure and then all fields from its result. A generator
+    is never inlined into later projections or filters, so the parse is not
+    repeated.
     """
     parsed = lines.select(*keep, "value",
                           F.inline(F.array(F.struct(parse_line(F.col("value"), *more).alias("parsed")))))
-    return parsed.select(*keep, "value",
-                         F.inline(F.array(record_fields(F.col("value"), F.col("parsed"),
-                                                       *(field.name for field in more)))))
+    dated = parsed.select(*keep, "value", "parsed", F.inline(F.array(F.struct(
+        departure_date(F.col("value"), F.col("parsed")).alias("date")))))
+    return dated.select(*keep, "value", F.inline(F.array(record_fields(
+        F.col("value"), F.col("parsed"), F.col("date"), *(field.name for field in more)))))
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
