@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velostat.plans import age_effect
 from velostat.plans import analytics as A
 from velostat.plans import catalog as C
 from velostat.plans import quality as Qy
@@ -55,6 +56,11 @@ def weekday_month_age_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.weekday_month_age_cube(study_trips(spark, data_dir))
 
 
+def age_effect_on_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much longer each age group rides on the same route."""
+    return age_effect.age_effect_on_duration(study_trips(spark, data_dir))
+
+
 def duration_median_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.duration_median_by_age(study_trips(spark, data_dir))
 

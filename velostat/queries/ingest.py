@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from velostat.period import StudyPeriod
+from velostat.plans import field_profile
 from velostat.plans import ingest as I
 from velostat.plans.clean_files import clean_folder, write_clean_files
 from velostat.plans.jobs import run_studies
@@ -55,6 +56,11 @@ def line_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.line_quality_by_file(movement_lines(spark, data_dir))
 
 
+def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON types of every raw monthly file, whatever its month."""
+    return field_profile.raw_field_profile(movement_lines(spark, data_dir))
+
+
 def movements_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.movements_quality_by_file(movements(spark, data_dir))
 

@@ -1,10 +1,10 @@
-"""Planning queries: stock, transfers, idle docks and new stations."""
+"""Planning queries: stock, transfers, docks, bikes and new stations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from velostat.plans import openings, stock
+from velostat.plans import itineraries, openings, stock
 from velostat.queries.common import (DEFAULT_PERIOD, VALID_MOVEMENTS_SQL, movements, study_trips,
                                      with_trips)
 from velostat.sources.movements import canonical_trips, select_files
@@ -34,6 +34,12 @@ def station_opening_impact(spark: SparkSession, data_dir: str) -> DataFrame:
                                            read_table(spark, data_dir, "stations"))
 
 
+def bike_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken chains of trips of one bike, from dock to dock."""
+    records = select_files(movements(spark, data_dir), DEFAULT_PERIOD)
+    return itineraries.bike_itineraries(canonical_trips(records, "ingested_at", *itineraries.DOCK_COLUMNS))
+
+
 # Per station and day the lowest and highest level, hour by hour, against the
 # docks of the catalog.
 DAILY_STOCK_NEED_SQL = with_trips("""
@@ -80,3 +86,22 @@ counts AS (SELECT new_station, neighbour, distance_km,
     (SELECT count(*) FROM trips WHERE trip_date >= o AND trip_date < o + 28) AS sa
   FROM pairs WHERE distance_km <= 0.5)
 SELECT *, CASE WHEN db > 0 AND sb > 0 AND sa > 0 THEN (da / db) / (sa / sb) - 1 END AS relative_change FROM counts""")
+
+# Every arrival with the next departure from its dock, kept where that
+# departure's last arrival is the same one; then chain by chain.
+BIKE_ITINERARIES_SQL = with_trips(f"""
+, t AS (SELECT trip_id, idunplug_station AS o, idunplug_base AS ob, idplug_station AS d, idplug_base AS db, travel_time AS s,
+               epoch_us(ts) // 3600000000 AS h1, epoch_us(ts) // 3600000000 + travel_time // 3600 AS h2
+        FROM ({VALID_MOVEMENTS_SQL}) WHERE source_file IN (SELECT source_file FROM trips)
+          AND travel_time BETWEEN 0 AND 86400 AND idunplug_base IS NOT NULL AND idplug_base IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY ingested_at DESC, CAST(ts AS DATE), hour(ts),
+                                   travel_time, o, ob, d, db) = 1),
+near AS (SELECT a.trip_id AS a, b.trip_id AS b, a.h2, b.h1 FROM t a JOIN t b ON a.d = b.o AND a.db = b.ob AND b.h1 > a.h2),
+links AS (SELECT a, b FROM near QUALIFY row_number() OVER (PARTITION BY a ORDER BY h1, b) = 1
+                                    AND row_number() OVER (PARTITION BY b ORDER BY h2 DESC, a DESC) = 1),
+chains AS (SELECT trip_id AS first_trip, trip_id AS last_trip, 1 AS n, s FROM t WHERE trip_id NOT IN (SELECT b FROM links)
+           UNION ALL SELECT first_trip, b, n + 1, chains.s + t.s
+           FROM chains JOIN links ON a = last_trip JOIN t ON t.trip_id = b)
+SELECT first_trip, last_trip, n AS trips, f.o AS from_station, l.d AS to_station, CAST(chains.s AS BIGINT) AS ridden_seconds
+FROM chains JOIN t f ON f.trip_id = first_trip JOIN t l ON l.trip_id = last_trip
+WHERE last_trip NOT IN (SELECT a FROM links)""")
