@@ -16,7 +16,7 @@ inserted, deleted or replaced. Classes are the connected components of the links
 
 from __future__ import annotations
 
-from functools import lru_cache
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ _BLOCK_RANKS = 1 << 16
 PROFILE_SIZE = 256
 # Texts of one key that are compared with each other at a time, about.
 BLOCK_TEXTS = 4096
+# Texts that are compared with those of another part at a time.
+PART_BYTES = 1 << 20
 _FACTORS = np.random.default_rng(20).integers(1, 1 << 63, N_KEYS, np.uint64) * np.uint64(2) + np.uint64(1)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -255,29 +257,68 @@ def _uncompared(shared: DataFrame, classes: DataFrame, sketches: DataFrame,
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def _tested(pairs: DataFrame, held: DataFrame, read: Callable, test: Callable) -> DataFrame:
+    """The ``pairs`` (a, b) of texts that pass ``test``, given what ``read``
+    makes of the data that ``held`` (doc_id, size, data) has on each.
+
+    Texts are dealt into parts of about ``PART_BYTES``, and all pairs between
+    two parts are tested together. So a text is sent and read once for each part
+    that holds partners of it, however many these are.
+    """
+    pairs = materialize(pairs)
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    size = held.select("doc_id", "size").join(ends, "doc_id", "left_semi").agg(F.sum("size")).first()[0]
+    part_a, part_b = (F.pmod(F.xxhash64(end), F.lit((size or 0) // PART_BYTES + 1)) for end in ("a", "b"))
+    meeting = ["first", "second"]
+    met = pairs.select(F.least(part_a, part_b).alias("first"), F.greatest(part_a, part_b).alias("second"), "a", "b")
+    needed = (met.select(*meeting, F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+              .join(held, "doc_id")
+              .select(*meeting, F.col("doc_id").alias("a"), F.lit(None).alias("b"), "data"))
+
+    def compare(batches):
+        # The texts of a meeting come before its pairs.
+        now, texts = None, {}
+        for batch in batches:
+            found = []
+            for at, (first, second, a, b, data) in enumerate(zip(*(column.to_pylist() for column in batch.columns))):
+                if (first, second) != now:
+                    now, texts = (first, second), {}
+                if b is None:
+                    texts[a] = read(data)
+                elif test(texts[a], texts[b]):
+                    found.append(at)
+            yield batch.select(["a", "b"]).take(pa.array(found, pa.int64()))
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    return (needed.unionByName(met.withColumn("data", F.lit(None))).repartition(*meeting)
+            .sortWithinPartitions(*meeting, F.col("b").asc_nulls_first())
+            .mapInArrow(compare, f"a {kind}, b {kind}"))
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``pairs`` (a, b) that their word counts do not rule out."""
+
+    def possible(a: dict, b: dict) -> bool:
+        apart = abs(a["n_words"] - b["n_words"])
+        limit = int(_edit_limit(max(a["n_words"], b["n_words"]), min_similarity))
+        theirs, ours = (np.frombuffer(text["profile"], np.uint8).astype(np.int64) for text in (a, b))
+        return bool(np.abs(theirs - ours).sum() + apart <= 2 * limit)
+
+    return _tested(pairs, sketches.select("doc_id", F.lit(PROFILE_SIZE).alias("size"),
+                                          F.struct("n_words", "profile").alias("data")), dict, possible)
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
     """The ``pairs`` (a, b) whose texts are similar enough."""
 
-    def align(batches):
-        # Pairs arrive sorted by their first text, which many may share.
-        @lru_cache(maxsize=4)
-        def words(text: str) -> np.ndarray:
-            return np.fromiter(map(hash, tokens_of(text)), np.int64)
-
-        for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
-                similar = []
-                for left, right in zip(texts_of(batch, "text_a"), texts_of(batch, "text_b")):
-                    a, b = words(left), words(right)
-                    limit = int(_edit_limit(max(len(a), len(b)), min_similarity))
-                    similar.append(within_distance(a, b, limit))
-                yield batch.filter(pa.array(similar, pa.bool_())).select(["a", "b"])
+    def words(text: str) -> np.ndarray:
+        return np.fromiter(map(hash, tokens_of(text)), np.int64)
 
-    kind = pairs.schema["a"].dataType.simpleString()
-    return (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(align, f"a {kind}, b {kind}"))
+    def similar(a: np.ndarray, b: np.ndarray) -> bool:
+        return within_distance(a, b, int(_edit_limit(max(len(a), len(b)), min_similarity)))
+
+    return _tested(pairs, texts.select("doc_id", F.octet_length("text").alias("size"), F.col("text").alias("data")),
+                   words, similar)
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY,
@@ -306,19 +347,19 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
         .agg(F.count(F.lit(1)).alias("shared")))
     # The likeliest partner of each text first, then what is still open.
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
-    links = materialize(_aligned(best.select("a", "b"), source, min_similarity))
+    links = materialize(_aligned(_possible(best.select("a", "b"), sketches, min_similarity), source, min_similarity))
     classes = materialize(connected_components(links))
     side = [classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
             for end in ("a", "b")]
     open_pairs = (pairs.join(best, ["a", "b"], "left_anti")
                   .join(side[0], "a", "left").join(side[1], "b", "left")
                   .filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
-    more = materialize(_aligned(materialize(open_pairs), source, min_similarity))
+    more = materialize(_aligned(_possible(open_pairs, sketches, min_similarity), source, min_similarity))
     if not more.isEmpty():
         found = classes.select(F.col("component").alias("a"), F.col("node").alias("b"))
         classes = materialize(connected_components(found.union(more)))
     rest = _uncompared(keyed, classes, sketches, min_similarity).join(pairs, ["a", "b"], "left_anti")
-    more = materialize(_aligned(materialize(rest), source, min_similarity))
+    more = materialize(_aligned(rest, source, min_similarity))
     if not more.isEmpty():
         found = classes.select(F.col("component").alias("a"), F.col("node").alias("b"))
         classes = connected_components(found.union(more))
