@@ -177,3 +177,15 @@ def test_repeated_passages(spark, window, phrase):
         left = b" ".join(word for at, word in enumerate(found) if at not in gone).decode()
         assert (row.n_words, row.n_removed, row.text) == (len(found), len(gone), left)
     assert len(rows) == len(texts)
+
+
+def test_only_texts_that_may_lose_words_are_listed(spark, monkeypatch):
+    docs = spark.range(-2000, 2000).selectExpr("id AS doc_id", "'some text' AS text")
+    ids = docs.filter("doc_id % 10 = 0").select("doc_id")
+    listed = {row.doc_id for row in repeated_passages.with_listed(docs, ids).filter("listed").collect()}
+    assert {row.doc_id for row in ids.collect()} <= listed
+    assert len(listed) < 410
+    assert repeated_passages.with_listed(docs, ids.limit(0)).filter("NOT listed").count() == 4000
+    # A table that is full lists every text and rules out none that matters.
+    monkeypatch.setattr(repeated_passages, "ID_TABLE_BITS", 8)
+    assert repeated_passages.with_listed(docs, ids).filter("listed").count() == 4000

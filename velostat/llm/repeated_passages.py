@@ -16,6 +16,9 @@ Comparing all windows would move the whole corpus several times over. Instead:
    it. Only windows around a phrase it locates can be repeated.
 4. These windows are counted exactly, by 64-bit hash, and the repeated ones
    removed from their texts.
+
+Only texts that may hold a recurring phrase, or lose a word, are sent to be
+joined with their phrases or windows.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ from velostat.session import materialize
 
 WINDOW_WORDS = 35
 PHRASE_WORDS = 8
+# Bits of the table that tells which texts have to be sent: 8 MB.
+ID_TABLE_BITS = 1 << 26
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -87,6 +92,23 @@ def without_windows(words: list[bytes], repeated: np.ndarray, window: int) -> li
     return [words[at] for at in np.flatnonzero(np.cumsum(cover)[:-1] == 0).tolist()]
 
 
+def with_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` with the flag ``listed``, true for each doc_id in ``ids`` and for
+    few others.
+
+    The ids are kept as bits of a table of fixed size, which is broadcast. If it
+    fills up, more other texts are listed, too.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_TABLE_BITS))
+    bit = F.bitmap_bit_position(place)
+    table = (ids.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+             .agg(F.bitmap_construct_agg(bit).alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    listed = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
+    return (docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(table), "bucket", "left")
+            .select(*docs.columns, F.coalesce(listed, F.lit(False)).alias("listed")))
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, phrase: int = PHRASE_WORDS,
                              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_words, n_removed, text) with the words left, joined by one
@@ -116,8 +138,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, phrase
         F.first("phrases").alias("phrases")))
     places = groups.select("text_id", "copies", F.explode("phrases").alias("phrase"))
     recurring = places.groupBy("phrase").agg(F.sum("copies").alias("n")).filter("n > 1").select("phrase")
-    by_text = (places.join(recurring, "phrase").groupBy("text_id", "copies")
-               .agg(F.collect_set("phrase").alias("phrases")))
+    by_text = materialize(places.join(recurring, "phrase").groupBy("text_id", "copies")
+                          .agg(F.collect_set("phrase").alias("phrases")))
 
     def locate(batches):
         for batch in text_slices(batches):
@@ -130,7 +152,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, phrase
                 ["text_id", "copies", "windows"])
 
     located = materialize(
-        source.join(by_text, F.col("doc_id") == F.col("text_id"))
+        with_listed(source, by_text.select(F.col("text_id").alias("doc_id"))).filter("listed")
+        .join(by_text, F.col("doc_id") == F.col("text_id"))
         .select("text_id", "copies", "phrases", "text")
         .mapInArrow(locate, f"text_id {kind}, copies long, windows array<long>"))
     windows = located.select("text_id", "copies", F.explode("windows").alias("window"))
@@ -153,6 +176,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, phrase
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, zip(*results))],
                                              ["doc_id", "n_words", "n_removed", "text"])
 
-    return (source.join(marks, F.col("doc_id") == F.col("marked"), "left")
-            .select("doc_id", "text", "marked", "windows")
+    losing = located.select(F.col("text_id").alias("doc_id")).union(copied.select("doc_id"))
+    listed = with_listed(source, losing)
+    sent = listed.filter("listed").join(marks, F.col("doc_id") == F.col("marked"), "left")
+    whole = listed.filter("NOT listed").withColumn("marked", F.lit(None)).withColumn("windows", F.lit(None))
+    columns = ["doc_id", "text", "marked", "windows"]
+    return (sent.select(*columns).union(whole.select(*columns))
             .mapInArrow(remove, f"doc_id {kind}, n_words long, n_removed long, text string"))
