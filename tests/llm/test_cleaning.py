@@ -145,6 +145,21 @@ def test_near_duplicates_among_texts_of_one_template(spark, monkeypatch, block):
     assert dict(rows) == {n: min(n, place[at ^ 1]) for n, at in enumerate(order)}
 
 
+def test_links_of_similar_texts_do_not_grow_with_their_pairs(spark):
+    draw = random.Random(10)
+    base = sentence(draw, 100).split()
+    # Any two texts are similar, and they have three keys in common.
+    docs = frame(spark, [" ".join([*base[:90], *(f"own{n}x{at}" for at in range(10))]) for n in range(40)])
+    shared = docs.selectExpr("explode(array(5L, 7L, -2L)) AS key", "doc_id AS text_id")
+    alone = spark.createDataFrame([], "node long, component long")
+    links = near_duplicates._links_within_keys(shared, alone, near_duplicates._sketches(docs), docs, 0.8).collect()
+    assert len(links) == 39
+    reached = {0}
+    for _ in links:
+        reached |= {end for link in links if reached & set(link) for end in link}
+    assert reached == set(range(40))
+
+
 def test_leaks_are_found_in_any_order(spark):
     draw = random.Random(3)
     item, other = sentence(draw, 30).split(), sentence(draw, 30).split()

@@ -6,17 +6,18 @@ of several hash functions picks the two smallest labelled shingles, and the
 pair *in text order* is a key: texts share it only if they have both and in
 the same order, which follows edit similarity more closely than set overlap.
 
-Texts that share a key are candidates. Each key's texts are first compared with
-the smallest and the largest id among them, which brings most near duplicates
-together. Then all others that share a key are compared with each other, unless
-they are in one class by now or their word counts alone rule them out. An
-alignment decides: at most 20 % of the longer text's words may be
-inserted, deleted or replaced. Classes are the connected components of the links.
+Texts that share a key are candidates. Each text is first compared with the one
+it shares most keys with, of those with the smallest or the largest id of a key,
+which brings most near duplicates together. Then all others that share a key are
+compared with each other, at the smallest key they share, unless they are in one
+class by now or their word counts alone rule them out. An alignment decides: at
+most 20 % of the longer text's words may be inserted, deleted or replaced.
+Classes are the connected components of the links.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ N_KEYS = 128
 _BLOCK_RANKS = 1 << 16
 # Word counts are kept for so many groups of words.
 PROFILE_SIZE = 256
+# The same where the texts are at hand.
+FINE_PROFILE_SIZE = 2048
 # Texts of one key that are compared with each other at a time, about.
 BLOCK_TEXTS = 4096
 # Texts that are compared with those of another part at a time.
@@ -53,7 +56,7 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 def labelled_shingles(tokens: list[bytes]) -> np.ndarray:
     """One hash for each shingle and the number of equal ones before it. A
     shorter text is one shingle."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+    words = word_hashes(tokens)
     hashes = _mixed(window_hashes(words, min(SHINGLE_WORDS, len(words))))
     order = np.argsort(hashes, kind="stable")
     new = np.diff(hashes[order], prepend=~hashes[order[:1]]) != 0
@@ -123,10 +126,14 @@ def _unmatched(a: np.ndarray, b: np.ndarray) -> int:
     return max(len(a), len(b)) - int(common)
 
 
-def word_profile(tokens: list[bytes]) -> np.ndarray:
-    """How many words fall into each group of words, 255 at most."""
-    groups = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)) % np.uint64(PROFILE_SIZE)
-    return np.minimum(np.bincount(groups.astype(np.int64), minlength=PROFILE_SIZE), 255).astype(np.uint8)
+def word_hashes(tokens: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+
+
+def word_profile(words: np.ndarray, size: int = PROFILE_SIZE) -> np.ndarray:
+    """How many words fall into each of ``size`` groups of words, 255 at most."""
+    groups = (words % np.uint64(size)).astype(np.int64)
+    return np.minimum(np.bincount(groups, minlength=size), 255).astype(np.uint8)
 
 
 def _edit_limit(n_words, min_similarity: float):
@@ -134,16 +141,20 @@ def _edit_limit(n_words, min_similarity: float):
     return np.floor((1 - min_similarity) * n_words + 1e-9).astype(np.int64)
 
 
-def possible_pairs(profiles: np.ndarray, n_words: np.ndarray, classes: np.ndarray, blocks: np.ndarray,
-                   min_similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the pairs in different classes that may be similar enough.
+def possible_partners(profiles: np.ndarray, n_words: np.ndarray, classes: np.ndarray, blocks: np.ndarray,
+                      met: np.ndarray, min_similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """The place of each text with those of later ones, in other classes, that
+    may be similar enough.
 
     Every edit changes the counts of two words at most, so that pairs whose
     counts differ by more are ruled out for certain. If the texts are from two
-    blocks, only pairs with one from each are looked at.
+    blocks, only pairs with one from each are looked at. Rows of ``met`` name
+    the groups where a text was before, or -1; pairs with one in common have
+    been looked at there.
     """
-    lefts, rights = [], []
     across = blocks.min() != blocks.max()
+    # The last place stands for -1.
+    ours = np.zeros(met.max(initial=-1) + 2, bool)
     for at in range(len(profiles) - 1):
         longer = np.maximum(n_words[at + 1:], n_words[at])
         apart = np.abs(n_words[at + 1:] - n_words[at])
@@ -155,10 +166,14 @@ def possible_pairs(profiles: np.ndarray, n_words: np.ndarray, classes: np.ndarra
         if len(others):
             theirs = profiles[others + at + 1]
             differ = (np.maximum(theirs, profiles[at]) - np.minimum(theirs, profiles[at])).sum(axis=1, dtype=np.int64)
-            others = others[differ + apart[others] <= 2 * limit[others]]
-            lefts.append(np.full(len(others), at))
-            rights.append(others + at + 1)
-    return tuple(np.concatenate([np.empty(0, np.int64), *found]) for found in (lefts, rights))
+            others = others[differ + apart[others] <= 2 * limit[others]] + at + 1
+        if len(others):
+            ours[met[at]] = True
+            ours[-1] = False
+            others = others[~ours[met[others]].any(axis=1)]
+            ours[met[at]] = False
+        if len(others):
+            yield at, others
 
 
 def _sketches(source: DataFrame) -> DataFrame:
@@ -173,7 +188,7 @@ def _sketches(source: DataFrame) -> DataFrame:
                  pa.array([xxhash.xxh3_128_digest(b" ".join(tokens[at])) for at in rows], pa.binary()),
                  list_column([order_keys(tokens[at]) for at in rows], np.int64),
                  pa.array([len(tokens[at]) for at in rows], pa.int64()),
-                 pa.array([word_profile(tokens[at]).tobytes() for at in rows], pa.binary())],
+                 pa.array([word_profile(word_hashes(tokens[at])).tobytes() for at in rows], pa.binary())],
                 ["doc_id", "digest", "keys", "n_words", "profile"])
 
     kind = source.schema["doc_id"].dataType.simpleString()
@@ -215,46 +230,90 @@ def _shared(keyed: DataFrame) -> DataFrame:
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(shared, keyed.schema)
 
 
-def _uncompared(shared: DataFrame, classes: DataFrame, sketches: DataFrame,
-                min_similarity: float) -> DataFrame:
-    """(a, b) for all texts that share a key, are in different classes and may
-    be similar enough."""
+def _meetings(shared: DataFrame, classes: DataFrame, sketches: DataFrame) -> DataFrame:
+    """A row for each text, key and two blocks of the key's texts that meet, for
+    keys with texts of several classes. ``earlier`` has the text's smaller keys
+    of this kind."""
     members = (shared.join(classes, F.col("text_id") == F.col("node"), "left")
                .select("key", "text_id", F.coalesce("component", "text_id").alias("class_id")))
-    # Of two texts, each has been compared with the other.
     mixed = (members.groupBy("key").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"),
                                         F.count(F.lit(1)).alias("n"))
-             .filter("low < high AND n > 2")
+             .filter("low < high")
              .select("key", F.ceil(F.col("n") / BLOCK_TEXTS).alias("n_blocks")))
-    # Each two blocks of a key's texts meet once.
-    dealt = (members.join(mixed, "key")
-             .withColumn("block", F.pmod(F.xxhash64("text_id"), "n_blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
-             .join(sketches.select(F.col("doc_id").alias("text_id"), "n_words", "profile"), "text_id")
-             .select("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
-                     "block", "text_id", F.xxhash64("class_id").alias("class_hash"), "n_words", "profile"))
+    return (members.join(mixed, "key")
+            .groupBy("text_id").agg(F.min(F.xxhash64("class_id")).alias("class_hash"),
+                                    F.sort_array(F.collect_set(F.struct("key", "n_blocks"))).alias("keys"))
+            .join(sketches.select(F.col("doc_id").alias("text_id"), "n_words", "profile"), "text_id")
+            .select("*", F.posexplode("keys").alias("place", "here"))
+            .select("text_id", "class_hash", "n_words", "profile", "here.key", "here.n_blocks",
+                    F.slice("keys.key", F.lit(1), F.col("place")).alias("earlier"))
+            .withColumn("block", F.pmod(F.xxhash64("text_id"), "n_blocks"))
+            # Each two blocks of a key's texts meet once.
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+            .select("key", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                    "block", "text_id", "class_hash", "earlier", "n_words", "profile"))
+
+
+def _numbered(lists: pa.ListArray) -> np.ndarray:
+    """The lists as rows of small numbers, filled up with -1."""
+    lengths = lists.value_lengths().to_numpy()
+    rows = np.full((len(lists), lengths.max(initial=0)), -1)
+    rows[np.arange(rows.shape[1]) < lengths[:, None]] = np.unique(lists.flatten().to_numpy(), return_inverse=True)[1]
+    return rows
+
+
+def _links_within_keys(shared: DataFrame, classes: DataFrame, sketches: DataFrame, texts: DataFrame,
+                       min_similarity: float) -> DataFrame:
+    """Links (a, b) that join all classes with similar texts that share a key.
+
+    Pairs are never listed: a first pass keeps the texts that have a possible
+    partner where they meet, a second one aligns these and gives no more links
+    than it takes to join them.
+    """
     meeting = ["key", "first", "second"]
 
-    def compare(batches):
+    def parts(batches):
         for table, starts in _groups(batches, meeting):
-            profiles = np.frombuffer(b"".join(table.column("profile").to_pylist()), np.uint8).reshape(-1, PROFILE_SIZE)
-            n_words, classes, blocks, first, second = (
-                table.column(name).to_numpy() for name in ("n_words", "class_hash", "block", "first", "second"))
-            ids = table.column("text_id").combine_chunks()
             for start, end in zip(starts[:-1], starts[1:]):
-                part = slice(start, end)
-                if first[start] != second[start] and blocks[part].min() == blocks[part].max():
-                    continue
-                left, right = possible_pairs(profiles[part], n_words[part], classes[part], blocks[part],
-                                             min_similarity)
-                if len(left):
-                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(left + start)),
-                                                      ids.take(pa.array(right + start))], ["a", "b"])
-
+                part = table.slice(start, end - start).combine_chunks()
+                first, second, block = (part.column(name).to_numpy() for name in ("first", "second", "block"))
+                if len(part) > 1 and (first[0] == second[0] or block.min() != block.max()):
+                    yield part, part.column("class_hash").to_numpy(), block, _numbered(
+                        part.column("earlier").combine_chunks())
+
+    def with_partner(batches):
+        for part, classes, blocks, met in parts(batches):
+            profiles = np.frombuffer(b"".join(part.column("profile").to_pylist()), np.uint8).reshape(-1, PROFILE_SIZE)
+            kept = np.zeros(len(part), bool)
+            for at, others in possible_partners(profiles, part.column("n_words").to_numpy(), classes, blocks, met,
+                                                min_similarity):
+                kept[at] = kept[others] = True
+            if kept.any():
+                yield from part.drop_columns(["n_words", "profile"]).filter(pa.array(kept)).to_batches()
+
+    def link(batches):
+        for part, classes, blocks, met in parts(batches):
+            words = [word_hashes(tokens_of(text)) for text in part.column("text").to_pylist()]
+            n_words = np.array([len(found) for found in words])
+            profiles = np.stack([word_profile(found, FINE_PROFILE_SIZE) for found in words])
+            joined, links = classes.copy(), []
+            for at, others in possible_partners(profiles, n_words, classes, blocks, met, min_similarity):
+                for other in others.tolist():
+                    if joined[at] != joined[other] and within_distance(
+                            words[at].view(np.int64), words[other].view(np.int64),
+                            int(_edit_limit(max(n_words[at], n_words[other]), min_similarity))):
+                        joined[joined == joined[other]] = joined[at]
+                        links.append((at, other))
+            if links:
+                ids = part.column("text_id").combine_chunks()
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(ends)) for ends in zip(*links)], ["a", "b"])
+
+    met = _meetings(shared, classes, sketches).repartition(*meeting).sortWithinPartitions(*meeting)
+    left = materialize(met.mapInArrow(with_partner, met.drop("n_words", "profile").schema))
     kind = shared.schema["text_id"].dataType.simpleString()
-    return (dealt.repartition(*meeting).sortWithinPartitions(*meeting)
-            .mapInArrow(compare, f"a {kind}, b {kind}")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return (left.join(texts.select(F.col("doc_id").alias("text_id"), "text"), "text_id")
+            .repartition(*meeting).sortWithinPartitions(*meeting)
+            .mapInArrow(link, f"a {kind}, b {kind}"))
 
 
 def _tested(pairs: DataFrame, held: DataFrame, read: Callable, test: Callable) -> DataFrame:
@@ -339,27 +398,16 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
                                                 F.col("doc_id").alias("text_id"))))
     hubs = (keyed.groupBy("key").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"))
             .filter("low < high"))
-    pairs = materialize(
-        keyed.join(hubs, "key")
-        .select("text_id", F.explode(F.array("low", "high")).alias("hub"))
-        .filter("text_id <> hub")
-        .groupBy(F.least("text_id", "hub").alias("a"), F.greatest("text_id", "hub").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared")))
+    pairs = (keyed.join(hubs, "key")
+             .select("text_id", F.explode(F.array("low", "high")).alias("hub"))
+             .filter("text_id <> hub")
+             .groupBy(F.least("text_id", "hub").alias("a"), F.greatest("text_id", "hub").alias("b"))
+             .agg(F.count(F.lit(1)).alias("shared")))
     # The likeliest partner of each text first, then what is still open.
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
     links = materialize(_aligned(_possible(best.select("a", "b"), sketches, min_similarity), source, min_similarity))
     classes = materialize(connected_components(links))
-    side = [classes.select(F.col("node").alias(end), F.col("component").alias(f"class_{end}"))
-            for end in ("a", "b")]
-    open_pairs = (pairs.join(best, ["a", "b"], "left_anti")
-                  .join(side[0], "a", "left").join(side[1], "b", "left")
-                  .filter(F.coalesce("class_a", "a") != F.coalesce("class_b", "b")).select("a", "b"))
-    more = materialize(_aligned(_possible(open_pairs, sketches, min_similarity), source, min_similarity))
-    if not more.isEmpty():
-        found = classes.select(F.col("component").alias("a"), F.col("node").alias("b"))
-        classes = materialize(connected_components(found.union(more)))
-    rest = _uncompared(keyed, classes, sketches, min_similarity).join(pairs, ["a", "b"], "left_anti")
-    more = materialize(_aligned(rest, source, min_similarity))
+    more = materialize(_links_within_keys(keyed, classes, sketches, source, min_similarity))
     if not more.isEmpty():
         found = classes.select(F.col("component").alias("a"), F.col("node").alias("b"))
         classes = connected_components(found.union(more))
